@@ -13,40 +13,16 @@ ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9
 US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
-def _timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    # A real calendar date and a real time of day; second 60 is not accepted.
-    ok = h.between(0, 23) & mi.between(0, 59) & s.between(0, 59)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)")))
-
-
 def parse_posting_date(raw: Column) -> Column:
     """timestamp_ntz of a printed posting date, or null when it does not parse.
 
     Accepts `yyyy-MM-dd`, `yyyy-MM-dd HH:mm:ss`, `yyyy-MM-ddTHH:mm:ss` and
     `M/d/yyyy` (one- or two-digit month and day) after removing outer white
     space.  Impossible dates such as month 13 or February 30 give null.
+    The shape is checked with a pattern first; the calendar check is a
+    ``try_cast`` (ISO) or ``try_to_date`` (US), both free of time zones.
     """
     t = strip_ws(raw)
-    zero = F.lit(0)
-    iso_time = F.regexp_extract(t, ISO_DATE, 4) != F.lit("")
-    iso = _timestamp(
-        _part(t, ISO_DATE, 1),
-        _part(t, ISO_DATE, 2),
-        _part(t, ISO_DATE, 3),
-        F.when(iso_time, _part(t, ISO_DATE, 4)).otherwise(zero),
-        F.when(iso_time, _part(t, ISO_DATE, 5)).otherwise(zero),
-        F.when(iso_time, _part(t, ISO_DATE, 6)).otherwise(zero),
-    )
-    us = _timestamp(
-        _part(t, US_DATE, 3),
-        _part(t, US_DATE, 1),
-        _part(t, US_DATE, 2),
-        zero,
-        zero,
-        zero,
+    return F.when(t.rlike(ISO_DATE), t.try_cast("timestamp_ntz")).when(
+        t.rlike(US_DATE), F.try_to_date(t, "M/d/yyyy").cast("timestamp_ntz")
     )
-    return F.when(t.rlike(ISO_DATE), iso).when(t.rlike(US_DATE), us)

@@ -23,6 +23,12 @@ WHITESPACE = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
+# The same characters as a literal set, for trimming without a regular expression.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 DIGIT = r"\p{Nd}"
 
 # Parts of a split description that are never a merchant name on their own.
@@ -44,7 +50,7 @@ FIRST_MERCHANT_PART = (
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def clean_description(description: Column) -> Column:

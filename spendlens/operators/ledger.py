@@ -117,13 +117,16 @@ def build_ledger(unified: DataFrame, rules: RuleSet) -> DataFrame:
     """
     _check_unified(unified)
     d = F.col("description")
+    # Lower-cased and cleaned text are projected once; every keyword and
+    # merchant test reads those columns instead of recomputing them.
     staged = parse_dates(unified).select(
         "txn_seq", "account_key", "source_file", "txn_ts", "description", "memo",
         conform_amount(F.col("debit_raw")).alias("debit"),
         conform_amount(F.col("credit_raw")).alias("credit"),
-        category_expr(rules, d).alias("category"),
+        F.lower(d).alias("_lower"),
         clean_description(d).alias("_cleaned"),
     )
+    staged = staged.withColumn("category", category_expr(rules, d, F.col("_lower")))
     return staged.select(
         "txn_seq", "account_key", "source_file", "txn_ts", "description",
         "debit", "credit", "category",

@@ -24,7 +24,7 @@ from spendlens.plans import jobs, reports
 from spendlens.rules import BASE, load_rule_set, load_rule_sets, read_rule_tables
 from spendlens.sources.csv import scan_raw_statements
 from spendlens.sources.statements import read_table, read_unified
-from spendlens.workspace import checkpoint_dir
+from spendlens.workspace import checkpoint_dir, new_run_folder
 
 ACCOUNT = ["account_key"]
 
@@ -33,9 +33,39 @@ def rules_of(spark: SparkSession, root: str, name: str = BASE):
     return load_rule_set(read_rule_tables(spark, root), name)
 
 
+_STORED_LEDGERS: dict = {}
+
+
+def _input_snapshot(spark: SparkSession, df: DataFrame) -> tuple:
+    """(path, size, modification time) of every file a DataFrame reads."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(out)
+
+
 def ledger_of(spark: SparkSession, root: str) -> DataFrame:
-    """The base-rules ledger built from the landed lines under ``root``."""
-    return led.build_ledger(read_unified(spark, root), rules_of(spark, root))
+    """The base-rules ledger of the landed lines under ``root``, built once.
+
+    The first call in a session builds the ledger and stores it as Parquet
+    under the session's checkpoint directory; later calls for the same
+    input files (same sizes and modification times) and the same rules
+    read the stored table, so reports never repeat the text and rule work
+    and their filters reach a plain Parquet scan.
+    """
+    rules = rules_of(spark, root)
+    unified = read_unified(spark, root)
+    key = (id(spark), root.rstrip("/"), rules, _input_snapshot(spark, unified))
+    path = _STORED_LEDGERS.get(key)
+    if path is None:
+        path = new_run_folder(workspace(spark, "ledger_store"))
+        led.build_ledger(unified, rules).write.parquet(path)
+        _STORED_LEDGERS[key] = path
+    return spark.read.parquet(path)
 
 
 def workspace(spark: SparkSession, name: str) -> str:

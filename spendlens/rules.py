@@ -19,6 +19,7 @@ executor, with no join, shuffle or broadcast of the ledger.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 
@@ -84,10 +85,11 @@ def read_rule_tables(spark: SparkSession, root: str) -> RuleTables:
 
 
 def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
+    limit = 4 * MAX_RULE_ROWS
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
         raise ValueError(
-            f"{what} has more than {MAX_RULE_ROWS} rows; rule tables are "
+            f"{what} have more than {4 * MAX_RULE_ROWS} rows; rule tables are "
             "configuration and must stay small enough to compile"
         )
     return rows
@@ -105,18 +107,23 @@ def load_rule_sets(tables: RuleTables, names: list[str] | None = None) -> dict[s
 
     A set's section comes from its own rows when it has any, else from base.
     """
-    kw = _rows_by_set(
-        _bounded_rows(
-            tables.category_keywords.select(
-                "rule_set", "category_pos", "category", "keyword_pos",
-                F.lower("keyword").alias("keyword"),
-            ),
-            "category_keywords",
-        )
-    )
-    al = _rows_by_set(_bounded_rows(tables.category_allocations, "category_allocations"))
-    bt = _rows_by_set(_bounded_rows(tables.budget_targets, "budget_targets"))
-    km = _rows_by_set(_bounded_rows(tables.known_merchants, "known_merchants"))
+    # The four small tables travel in one job as JSON rows tagged by section.
+    parts = [
+        tables.category_keywords.select(
+            "rule_set", "category_pos", "category", "keyword_pos", F.lower("keyword").alias("keyword")
+        ),
+        tables.category_allocations.select("rule_set", "category", "allocation"),
+        tables.budget_targets.select("rule_set", "position", "allocation", "budget_pct"),
+        tables.known_merchants.select("rule_set", "position", "merchant"),
+    ]
+    tagged = None
+    for i, part in enumerate(parts):
+        one = part.select(F.lit(i).alias("section"), F.to_json(F.struct(*part.columns)).alias("row"))
+        tagged = one if tagged is None else tagged.unionByName(one)
+    by_section: dict[int, list] = {0: [], 1: [], 2: [], 3: []}
+    for r in _bounded_rows(tagged, "rule tables"):
+        by_section[r["section"]].append(json.loads(r["row"]))
+    kw, al, bt, km = (_rows_by_set(by_section[i]) for i in range(4))
     if names is None:
         names = sorted({BASE} | set(kw) | set(al) | set(bt) | set(km))
 
@@ -158,13 +165,15 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
-def category_expr(rules: RuleSet, description: Column) -> Column:
+def category_expr(rules: RuleSet, description: Column, lowered: Column | None = None) -> Column:
     """First category in rule order with a keyword inside the lower-cased text.
 
     Matching is by substring, also inside words; null, empty or unmatched
-    descriptions give 'Other'.
+    descriptions give 'Other'.  Pass ``lowered`` (a column holding
+    ``lower(description)``) to lower-case each row once instead of once per
+    keyword test.
     """
-    low = F.lower(description)
+    low = F.lower(description) if lowered is None else lowered
     expr = None
     for category, keywords in rules.categories:
         cond = _any([low.contains(F.lit(k)) for k in keywords])

@@ -69,8 +69,22 @@ def unify_statement_layouts(statement_lines: DataFrame, amount_lines: DataFrame
     return out
 
 
+def spread_for_parallelism(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than cores.
+
+    Labelling is CPU-bound text work.  A large landing zone has far more
+    splits than cores and is left alone; a few big unsplittable files would
+    otherwise be labelled by a few tasks, so they are spread round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_unified(spark: SparkSession, root: str) -> DataFrame:
     """Unified statement lines of both layouts from a folder of landed tables."""
-    return unify_statement_layouts(
+    unified = unify_statement_layouts(
         read_table(spark, root, "statement_lines"), read_table(spark, root, "amount_lines")
     )
+    return spread_for_parallelism(unified)
