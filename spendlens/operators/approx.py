@@ -51,10 +51,7 @@ def approx_frequent_merchants(
     """
     spend = spending_only(ledger)
     counts = spend.groupBy("merchant").agg(F.count(F.lit(1)).alias("count_est"))
-    total = spend.agg(F.count(F.lit(1)).alias("_n"))
+    # The row total is a scalar subquery: one partial count per task.
+    total = spend.select(F.count(F.lit(1))).scalar()
     threshold = support - error / 2
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("count_est") >= F.lit(threshold) * F.col("_n"))
-        .select("merchant", "count_est")
-    )
+    return counts.where(F.col("count_est") >= F.lit(threshold) * total).select("merchant", "count_est")

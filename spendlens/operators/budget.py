@@ -1,8 +1,7 @@
 """Budget allocation spending, target versus actual, and variance.
 
 The per-allocation aggregate is tiny (allocations x groups), and the budget
-lines come from the rule set (a handful of rows), so the budget side is
-attached with a broadcast join whose size is bounded by the rule table.
+lines come from the rule set as literals, expanded per group without a join.
 """
 
 from __future__ import annotations
@@ -37,8 +36,18 @@ def budget_vs_actual(
     spark = spark or ledger.sparkSession
     alloc = allocation_spending(ledger, by)
     totals = alloc.select(*by, "total_spending").distinct()
-    budget = F.broadcast(rules.budget_frame(spark))
-    lines = totals.crossJoin(budget)
+    # Budget lines are rule literals: each group's total is expanded to them.
+    lines_literal = F.array(
+        *[
+            F.struct(
+                F.lit(pos).cast("int").alias("position"),
+                F.lit(name).alias("allocation"),
+                F.lit(pct).cast("double").alias("target_pct"),
+            )
+            for pos, name, pct in rules.budget
+        ]
+    )
+    lines = totals.select(*by, "total_spending", F.inline(lines_literal))
     joined = lines.join(
         alloc.select(*by, "allocation", "spent"), [*by, "allocation"], "left"
     )

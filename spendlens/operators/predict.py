@@ -1,8 +1,8 @@
 """Predict a category for lines the keyword rules leave as 'Other'.
 
 Holders label some lines by hand.  A multinomial Naive Bayes model (Spark
-ML) learns from the words of each labelled line's description and its
-merchant name, trained on labelled lines outside a held-out fifth
+ML) learns from the words of each labelled line's description, its
+merchant name and the category the keyword rules gave it, trained on labelled lines outside a held-out fifth
 (``txn_seq % 5 == 0``), and the held-out fifth measures agreement.  Fitting
 is one distributed aggregation of term counts per label; predicting is a
 per-row projection with the broadcast model, whose size is fixed by the
@@ -26,10 +26,12 @@ HOLDOUT_MODULUS = 5
 def _lines(ledger: DataFrame) -> DataFrame:
     """One row per txn_seq (copies of a line are identical) with model text."""
     merchant_token = F.concat(F.lit("m_"), F.regexp_replace(F.lower("merchant"), "[^\\p{L}\\p{Nd}]+", "_"))
+    rule_token = F.concat(F.lit("r_"), F.regexp_replace(F.lower("category"), "[^\\p{L}\\p{Nd}]+", "_"))
+    text = F.concat_ws(" ", F.coalesce(F.col("description"), F.lit("")), merchant_token, rule_token)
     return (
         ledger.select("txn_seq", "description", "merchant", "category")
         .distinct()
-        .withColumn("text", F.concat_ws(" ", F.coalesce(F.col("description"), F.lit("")), merchant_token))
+        .withColumn("text", text)
     )
 
 

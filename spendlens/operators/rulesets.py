@@ -34,12 +34,10 @@ def resolve_rule_sets(tables: RuleTables, accounts: DataFrame | None = None) ->
         else:
             counts = table.groupBy("rule_set").agg(F.count(F.lit(1)).alias("entries"))
         own = counts.withColumnRenamed("rule_set", "source_rule_set")
-        base_entries = counts.where(F.col("rule_set") == BASE).select(
-            F.col("entries").alias("_base_entries")
-        )
+        base_entries = counts.where(F.col("rule_set") == BASE).select(F.max("entries")).scalar()
         sec = (
             names.join(own, names["rule_set"] == own["source_rule_set"], "left")
-            .crossJoin(base_entries)
+            .withColumn("_base_entries", base_entries)
             .select(
                 "rule_set",
                 F.lit(s).alias("section"),

@@ -70,11 +70,6 @@ class RuleSet:
     budget: tuple[tuple[int, str, float], ...]
     merchants: tuple[str, ...]
 
-    def budget_frame(self, spark: SparkSession) -> DataFrame:
-        """Budget lines as a small DataFrame (position, allocation, target_pct)."""
-        schema = "position int, allocation string, target_pct double"
-        return spark.createDataFrame(list(self.budget), schema)
-
 
 def read_rule_tables(spark: SparkSession, root: str) -> RuleTables:
     """Read the four rule tables from a folder of ``<name>.parquet`` tables."""
