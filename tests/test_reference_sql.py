@@ -19,7 +19,7 @@ ORDERED = {
 
 
 def query_function(name):
-    return getattr(catalog, name, None) or getattr(catalog, f"{name}_query")
+    return getattr(catalog, f"{name}_query", None) or getattr(catalog, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
