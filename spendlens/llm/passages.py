@@ -12,12 +12,14 @@ with each other.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from spendlens.llm.hashing import WordHashes, run_hashes
 from spendlens.llm.store import settle
@@ -39,6 +41,16 @@ def anchors_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return inside.argmin(axis=1) + np.arange(len(inside)), runs
 
 
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Texts compressed for their way through shuffles and checkpoints."""
+    return texts.map(lambda text: zlib.compress(text.encode("utf-8", "surrogatepass"), 1))
+
+
+def _unpacked(packed: bytes) -> str:
+    return zlib.decompress(packed).decode("utf-8", "surrogatepass")
+
+
 def _digest(words: list[str]) -> str:
     return hashlib.sha256(" ".join(words).encode("utf-8", "surrogatepass")).hexdigest()
 
@@ -82,30 +94,39 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         spots.join(recurring, "seed")
         .groupBy("row_key")
         .agg(F.collect_set("seed").alias("seeds"))
-        .join(texts.select("row_key"), "row_key")
+        .join(texts.select("row_key", "copies"), "row_key")
     )
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            for key, text, seeds in batch[["row_key", "text", "seeds"]].itertuples(index=False):
-                words = hashes.of(split_words(text))
+            out = []
+            for packed, seeds in zip(batch["packed"], batch["seeds"]):
+                words = hashes.of(split_words(_unpacked(packed)))
                 at, runs = anchors_of(words)
                 starts = np.flatnonzero(np.isin(runs.view(np.int64)[at], seeds))
-                windows = run_hashes(words, LENGTH)[starts].view(np.int64)
-                yield pd.DataFrame({"row_key": key, "start": starts, "window": windows})
+                out.append((starts, run_hashes(words, LENGTH)[starts].view(np.int64)))
+            windows = pd.DataFrame(out, columns=["starts", "windows"])
+            yield pd.concat([batch[["row_key", "copies", "packed"]].reset_index(drop=True), windows], axis=1)
 
-    windows = settle(
-        searched.join(rows.select("row_key", "text"), "row_key").mapInPandas(extend, "row_key long, start int, window long")
+    found = settle(
+        searched.join(rows.select("row_key", _packed("text").alias("packed")), "row_key").mapInPandas(
+            extend, "row_key long, copies long, packed binary, starts array<int>, windows array<long>"
+        )
+    )
+    windows = found.select("row_key", "copies", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select(
+        "row_key", "copies", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")
     )
     repeated = settle(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"))
-    covered = windows.join(repeated, "window").groupBy("row_key").agg(F.collect_list("start").alias("starts"))
+    covered = (
+        windows.where("copies = 1").join(repeated, "window").groupBy("row_key").agg(F.collect_list("start").alias("starts"))
+    )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for text, starts in zip(batch["text"], batch["starts"]):
-                words = split_words(text)
+            for packed, starts in zip(batch["packed"], batch["starts"]):
+                words = split_words(_unpacked(packed))
                 edges = np.zeros(len(words) + 1, int)
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, np.asarray(starts) + LENGTH, -1)
@@ -114,10 +135,8 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             removed = pd.DataFrame(out, columns=["removed", "kept_digest", "kept_text"])
             yield pd.concat([batch[["row_key"]].reset_index(drop=True), removed], axis=1)
 
-    results = settle(
-        covered.join(rows.select("row_key", "text"), "row_key")
-        .mapInPandas(cut, "row_key long, removed long, kept_digest string, kept_text string")
-        .dropDuplicates(["row_key"])
+    results = covered.join(found.select("row_key", "packed"), "row_key").mapInPandas(
+        cut, "row_key long, removed long, kept_digest string, kept_text string"
     )
     copied = (F.col("copies") > 1) & (F.col("n_words") >= LENGTH)
     return (
