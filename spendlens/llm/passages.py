@@ -44,7 +44,7 @@ def anchors_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @F.pandas_udf(BinaryType())
 def _packed(texts: pd.Series) -> pd.Series:
     """Texts compressed for their way through shuffles and checkpoints."""
-    return texts.map(lambda text: zlib.compress(text.encode("utf-8", "surrogatepass"), 1))
+    return texts.map(lambda text: zlib.compress(text.encode("utf-8", "surrogatepass")))
 
 
 def _unpacked(packed: bytes) -> str:
@@ -107,7 +107,10 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 starts = np.flatnonzero(np.isin(runs.view(np.int64)[at], seeds))
                 out.append((starts, run_hashes(words, LENGTH)[starts].view(np.int64)))
             windows = pd.DataFrame(out, columns=["starts", "windows"])
-            yield pd.concat([batch[["row_key", "copies", "packed"]].reset_index(drop=True), windows], axis=1)
+            # Texts with copies are removed whole and not needed again.
+            texts = batch["packed"].where(batch["copies"] == 1, None)
+            told = pd.concat([batch[["row_key", "copies"]].assign(packed=texts).reset_index(drop=True), windows], axis=1)
+            yield told[windows["starts"].map(len) > 0]
 
     found = settle(
         searched.join(rows.select("row_key", _packed("text").alias("packed")), "row_key").mapInPandas(
@@ -135,7 +138,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             removed = pd.DataFrame(out, columns=["removed", "kept_digest", "kept_text"])
             yield pd.concat([batch[["row_key"]].reset_index(drop=True), removed], axis=1)
 
-    results = covered.join(found.select("row_key", "packed"), "row_key").mapInPandas(
+    results = covered.join(found.where("copies = 1").select("row_key", "packed"), "row_key").mapInPandas(
         cut, "row_key long, removed long, kept_digest string, kept_text string"
     )
     copied = (F.col("copies") > 1) & (F.col("n_words") >= LENGTH)
