@@ -14,6 +14,7 @@ places every turn.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -36,6 +37,12 @@ TURN = 256
 END = 1
 #: Words whose tokens a worker remembers.
 REMEMBERED = 1_000_000
+#: Texts whose words are held at a time.
+AT_ONCE = 256
+
+
+#: Letters only, of a range in which normal forms and lower case keep each letter one letter.
+_is_plain = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+").fullmatch
 
 
 @cache
@@ -56,22 +63,37 @@ class WordEncoder:
         if self.tokenizer.get_vocab_size() > 2**16:
             raise ValueError("the vocabulary needs more than 16 bits")
         self.known: dict[str, bytes] = {}
+        self.closes = np.zeros(2**16, bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        return [code for i in range(0, len(texts), AT_ONCE) for code in self._encode(texts[i : i + AT_ONCE])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         words = [split_words(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
         new = set().union(*words).difference(known)
-        # A full stop or comma after a letter is a token of its own.
-        parted = {w for w in new if w[-1] in ".," and w[-2:-1].isalpha()}
+        # A full stop or comma after a plain letter is a token of its own.
+        parted = {w for w in new if w[-1] in ".," and w[-2:-1].isalpha() and w[-2] < "\u0130"}
         stems = list({w[:-1] if w in parted else w for w in new}.union(".,").difference(known))
-        for word, code in zip(stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u2").tobytes()
-        for word in parted:
-            known[word] = known[word[:-1]] + known[word[-1]]
+        plain = [w for w in stems if _is_plain(w)] if self.closes.any() else []
+        known.update(zip(plain, self._encode_plain(plain)))
+        other = list(set(stems).difference(plain))
+        codes = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        known.update((word, np.array(code.ids, "<u2").tobytes()) for word, code in zip(other, codes))
+        known.update((word, known[word[:-1]] + known[word[-1]]) for word in parted)
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, encoded as one text: the token that closes a word shows where each ends."""
+        (code,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(code.ids, "<u2")
+        ends = [0, *(2 * np.flatnonzero(self.closes[ids]) + 2).tolist()]
+        data = ids.tobytes()
+        return [data[i:j] for i, j in zip(ends, ends[1:])]
+
 
 def turns_of(start: int, length: int, total: int) -> list[tuple[int, int]]:
     """Where tokens ``start`` to ``start + length`` of a queue of ``total`` tokens are cut.
