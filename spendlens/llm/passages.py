@@ -28,7 +28,7 @@ from spendlens.llm.words import split_words
 #: Words in a window: the shortest repeat that is removed.
 LENGTH = 35
 #: Words in an anchor.
-ANCHOR = 16
+ANCHOR = 12
 
 
 def anchors_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,8 +51,8 @@ def _unpacked(packed: bytes) -> str:
     return zlib.decompress(packed).decode("utf-8", "surrogatepass")
 
 
-def _digest(words: list[str]) -> str:
-    return hashlib.sha256(" ".join(words).encode("utf-8", "surrogatepass")).hexdigest()
+def _digest(words: list[str]) -> bytes:
+    return hashlib.sha256(" ".join(words).encode("utf-8", "surrogatepass")).digest()
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -84,7 +84,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             found = pd.DataFrame(out, columns=["n_words", "digest", "seeds"])
             yield pd.concat([batch[["doc_id", "row_key"]].reset_index(drop=True), found], axis=1)
 
-    seeded = settle(rows.mapInPandas(seed, f"doc_id {id_type}, row_key long, n_words long, digest string, seeds array<long>"))
+    seeded = settle(rows.mapInPandas(seed, f"doc_id {id_type}, row_key long, n_words long, digest binary, seeds array<long>"))
 
     # Of equal texts one is searched; all of them are repeats from end to end.
     texts = settle(seeded.groupBy("digest").agg(F.min("row_key").alias("row_key"), F.count(F.lit(1)).alias("copies")))
@@ -139,7 +139,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pd.concat([batch[["row_key"]].reset_index(drop=True), removed], axis=1)
 
     results = covered.join(found.where("copies = 1").select("row_key", "packed"), "row_key").mapInPandas(
-        cut, "row_key long, removed long, kept_digest string, kept_text string"
+        cut, "row_key long, removed long, kept_digest binary, kept_text string"
     )
     copied = (F.col("copies") > 1) & (F.col("n_words") >= LENGTH)
     return (
@@ -150,7 +150,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             "doc_id",
             "n_words",
             F.when(copied, F.col("n_words")).otherwise(F.coalesce("removed", F.lit(0))).cast("long").alias("n_removed"),
-            F.when(copied, _digest([])).otherwise(F.coalesce("kept_digest", "digest")).alias("kept_sha256"),
+            F.lower(F.hex(F.when(copied, F.lit(_digest([]))).otherwise(F.coalesce("kept_digest", "digest")))).alias("kept_sha256"),
             F.when(copied, "").otherwise(F.col("kept_text")).alias("kept_text"),
         )
     )
