@@ -24,8 +24,10 @@ from spendlens.llm.words import bind
 
 #: Vectors that k-means learns its cells from; all vectors are then assigned.
 SAMPLE = 20_000
-#: Vectors a cell should hold on average.
-CELL = 1_000
+#: The square root of the number of vectors over this is the number of cells:
+#: 7 for 50,000 vectors and 1,000 for a billion.
+#: More cells mean smaller ones, but also more visits between them.
+SPREAD = 1_000
 #: Vectors on either side of one matrix product.
 BLOCK = 2_048
 
@@ -48,10 +50,10 @@ def unit_of(vector: Column) -> Column:
 
 
 def fit_cells(units: DataFrame, count: int, seed: int = 7) -> np.ndarray:
-    """Centres of about ``count / CELL`` cells, of length 1, from a sample of ``SAMPLE`` vectors."""
+    """Centres of the square root of ``count / SPREAD`` cells, of length 1, from a sample of ``SAMPLE`` vectors."""
     share = min(1.0, SAMPLE / max(count, 1))
     sample = units.where(F.pmod(F.xxhash64("unit", F.lit(seed)), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
-    cells = max(1, round(count / CELL))
+    cells = max(1, round(math.sqrt(count / SPREAD)))
     if cells == 1:
         return np.zeros((1, 1))
     data = sample.select(array_to_vector("unit").alias("features"))
