@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from spendlens.llm.words import split_words
 from spendlens.llm.running import running_total
-from spendlens.llm.store import settle
+from spendlens.llm.store import beside, settle
 
 SEQUENCE = 2048
 #: Tokens a queue gives at a time: a power of two that divides ``SEQUENCE``.
@@ -179,7 +179,7 @@ def pack_documents(
         "ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
     )
     names = [c.split()[0] for c in schema.split(", ")]
-    placed = coded.join(offsets, ["queue", "part"]).select(
+    placed = coded.join(beside(settle(offsets)), ["queue", "part"]).select(
         "doc_id", "queue", (F.col("begin") + F.col("earlier")).alias("begin"), "total", "ids"
     )
     pieces = settle(placed.mapInPandas(cut, schema))

@@ -14,15 +14,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.store import settle
+from spendlens.llm.store import beside, settle
 from spendlens.llm.words import GAP, bind
 
-#: Each feature and the width of the steps in which its cutoff moves.
+#: Each feature, as an SQL expression, and the width of the steps in which its cutoff moves.
 FEATURES = {
-    "symbol_share": (F.col("n_symbols") / F.col("n_words"), 0.02),
-    "repeated_line_share": (F.col("n_dup_lines") / F.col("n_words"), 0.01),
-    "repeated_word_share": (F.col("n_repeat_words") / F.col("n_words"), 0.01),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 0.5),
+    "symbol_share": ("n_symbols / n_words", 0.02),
+    "repeated_line_share": ("n_dup_lines / n_words", 0.01),
+    "repeated_word_share": ("n_repeat_words / n_words", 0.01),
+    "word_length": ("word_chars / n_words", 0.5),
 }
 STEPS = 60
 #: Words in a window that shows repetition.
@@ -117,7 +117,7 @@ def fit_cutoffs(labelled: DataFrame, risk: float = 0.01, error: float = 0.05) ->
     bad documents is taken; a feature that catches none gives no rule.
     """
     values = F.array(*[
-        F.struct(F.lit(name).alias("feature"), F.least(F.ceil(value / step), F.lit(STEPS)).cast("int").alias("bin"))
+        F.struct(F.lit(name).alias("feature"), F.least(F.ceil(F.expr(value) / step), F.lit(STEPS)).cast("int").alias("bin"))
         for name, (value, step) in FEATURES.items()
     ])
     bins = labelled.where("n_words > 0").select("stratum", "quality", F.explode(values).alias("v"))
@@ -161,14 +161,14 @@ def _cutoffs(counted: DataFrame, labels: DataFrame, id_col: str, risk: float, er
     marks = labels.where("quality IN (0, 1)").groupBy(F.col(id_col).alias("doc_id")).agg(F.min("quality").alias("quality"))
     found = fit_cutoffs(counted.where("NOT base_failed").join(marks, "doc_id"), risk, error)
     entries = F.map_from_entries(F.collect_list(F.struct("feature", "cutoff")))
-    return settle(found.groupBy(F.col("stratum").alias("_stratum")).agg(entries.alias("_cutoffs")))
+    return beside(settle(found.groupBy(F.col("stratum").alias("_stratum")).agg(entries.alias("_cutoffs"))))
 
 
 def _judged(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``kept``."""
     over = F.lit(False)
     for name, (value, _) in FEATURES.items():
-        over = over | F.coalesce(value > F.col("_cutoffs")[name], F.lit(False))
+        over = over | F.coalesce(F.expr(value) > F.col("_cutoffs")[name], F.lit(False))
     known = counted.join(cutoffs, counted["stratum"].eqNullSafe(cutoffs["_stratum"]), "left")
     return known.withColumn("kept", ~F.col("base_failed") & ~over).drop("stratum", "_stratum", "_cutoffs")
 

@@ -111,7 +111,7 @@ def find_secrets_in(text: str, ratio: np.ndarray, least: float) -> tuple[list[Sp
 
 
 def find_secrets(
-    documents: DataFrame, ratio: np.ndarray, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, ratio: np.ndarray, least: float = 0.0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Secrets in each row's whole text.
 
@@ -136,7 +136,7 @@ def find_secrets(
     return rows.mapInPandas(scan, f"doc_id {id_type}, base {span}, spans {span}")
 
 
-def mask_secrets(documents: DataFrame, ratio: np.ndarray, least: float = 0.5, text_col: str = "text") -> DataFrame:
+def mask_secrets(documents: DataFrame, ratio: np.ndarray, least: float = 0.0, text_col: str = "text") -> DataFrame:
     """``documents`` with every secret in the text replaced by ``[SECRET]``.
 
     Overlapping spans become one mark.  Null texts stay null.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -33,3 +34,15 @@ def settle(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+#: Rows of a narrow table that is still sent whole to every executor.
+FEW_ROWS = 50_000
+
+
+def beside(side: DataFrame) -> DataFrame:
+    """``side``, a settled narrow table, to be broadcast in a join if it has few rows.
+
+    The other side then stays where it is.  A larger table joins by a shuffle.
+    """
+    return F.broadcast(side) if side.count() <= FEW_ROWS else side
