@@ -30,7 +30,7 @@ def rule_agreement_with_labels(ledger: DataFrame, labels: DataFrame) -> DataFram
     category per txn_seq (copies of a line are identical) before the join.
     """
     latest = latest_category_labels(labels).select("txn_seq", F.col("category").alias("label_category"))
-    ruled = ledger.groupBy("txn_seq").agg(F.first("category").alias("category"))
+    ruled = ledger.join(latest, "txn_seq", "left_semi").groupBy("txn_seq").agg(F.first("category").alias("category"))
     joined = latest.join(ruled, "txn_seq", "inner")
     agg = joined.groupBy("label_category").agg(
         F.count(F.lit(1)).alias("labelled"),

@@ -12,17 +12,17 @@ SENSITIVE_COLUMNS = ("bank_rtn", "account_number", "check_number", "account_runn
 
 
 def redact_columns(df: DataFrame, columns=SENSITIVE_COLUMNS) -> DataFrame:
-    """Drop whichever sensitive columns exist; every other column and row is kept."""
-    return df.drop(*[c for c in columns if c in df.columns])
+    """Drop whichever sensitive columns exist, in any letter case; the rest is kept."""
+    return df.drop(*columns)
 
 
 def redaction_report(columns: list[str], sensitive=SENSITIVE_COLUMNS) -> dict:
     """Which sensitive columns a header has, lacks, and which columns remain."""
-    present = set(columns)
+    present, secret = {c.lower() for c in columns}, {c.lower() for c in sensitive}
     return {
-        "removed_columns": [c for c in sensitive if c in present],
-        "missing_columns": [c for c in sensitive if c not in present],
-        "remaining_columns": [c for c in columns if c not in set(sensitive)],
+        "removed_columns": [c for c in sensitive if c.lower() in present],
+        "missing_columns": [c for c in sensitive if c.lower() not in present],
+        "remaining_columns": [c for c in columns if c.lower() not in secret],
     }
 
 

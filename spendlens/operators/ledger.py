@@ -148,7 +148,8 @@ def build_ledger_by_rule_set(
     applied.  The accounts side is joined on its unique key.
     """
     _check_unified(unified)
-    chosen = accounts.select("account_key", F.col("rule_set").alias("_chosen"))
+    # Accounts on the base rules needn't be looked up.
+    chosen = accounts.where(F.col("rule_set") != "base").select("account_key", F.col("rule_set").alias("_chosen"))
     d = F.col("description")
     rs = F.col("rule_set")
     staged = (
@@ -160,9 +161,11 @@ def build_ledger_by_rule_set(
             conform_amount(F.col("debit_raw")).alias("debit"),
             conform_amount(F.col("credit_raw")).alias("credit"),
             clean_description(d).alias("_cleaned"),
+            F.lower(d).alias("_lower"),
         )
     )
-    staged = staged.withColumn("category", by_rule_set(rule_sets, rs, lambda r: category_expr(r, d)))
+    label = by_rule_set(rule_sets, rs, lambda r: category_expr(r, d, F.col("_lower")))
+    staged = staged.withColumn("category", label)
     return staged.select(
         "txn_seq", "account_key", "source_file", "txn_ts", "description",
         "debit", "credit", "category",

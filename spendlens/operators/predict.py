@@ -1,8 +1,9 @@
 """Predict a category for lines the keyword rules leave as 'Other'.
 
 Holders label some lines by hand.  A multinomial Naive Bayes model (Spark
-ML) learns from the words of each labelled line's description, its
-merchant name and the category the keyword rules gave it, trained on labelled lines outside a held-out fifth
+ML) learns from each labelled line's description (its words, pairs of
+neighbouring words and parts of words), its merchant name and the size of its
+amount, trained on labelled lines outside a held-out fifth
 (``txn_seq % 5 == 0``), and the held-out fifth measures agreement.  Fitting
 is one distributed aggregation of term counts per label; predicting is a
 per-row projection with the broadcast model, whose size is fixed by the
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,21 @@ HOLDOUT_MODULUS = 5
 
 
 def _lines(ledger: DataFrame) -> DataFrame:
-    """One row per txn_seq (copies of a line are identical) with model text."""
-    merchant_token = F.concat(F.lit("m_"), F.regexp_replace(F.lower("merchant"), "[^\\p{L}\\p{Nd}]+", "_"))
-    rule_token = F.concat(F.lit("r_"), F.regexp_replace(F.lower("category"), "[^\\p{L}\\p{Nd}]+", "_"))
-    text = F.concat_ws(" ", F.coalesce(F.col("description"), F.lit("")), merchant_token, rule_token)
+    """One row per txn_seq (copies of a line are identical) with its traits in ``words``."""
+    spoken = F.filter(F.split(F.lower(F.coalesce("description", F.lit(""))), "[^\\p{L}]+"), lambda w: w != "")
+    pairs = F.zip_with("_spoken", F.slice("_spoken", 2, 1_000_000), lambda a, b: F.concat_ws("_", a, b))
+    parts = F.flatten(
+        F.transform("_spoken", lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.length(w) - 3, F.lit(1))), lambda i: F.concat(F.lit("~"), F.substr(w, i, F.lit(4)))))
+    )
+    merchant = F.concat(F.lit("m_"), F.lower("merchant"))
+    amount = F.greatest("debit", "credit").cast("double")
+    band = F.concat(F.when(F.col("debit") > 0, "d_").otherwise("c_"), F.round(2 * F.log2(amount + 1)).cast("string"))
     return (
-        ledger.select("txn_seq", "description", "merchant", "category")
+        ledger.select("txn_seq", "description", "merchant", "category", "debit", "credit")
         .distinct()
-        .withColumn("text", text)
+        .withColumn("_spoken", spoken)
+        .withColumn("words", F.concat("_spoken", pairs, parts, F.array(F.coalesce(merchant, F.lit("m_")), band)))
+        .drop("_spoken")
     )
 
 
@@ -39,7 +47,6 @@ def _pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="label_category", outputCol="label", stringOrderType="alphabetAsc"),
-            RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{Nd}_]+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES),
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
         ]
@@ -69,9 +76,7 @@ def predict_categories(ledger: DataFrame, labels: DataFrame) -> dict:
     ).withColumn("agreement_pct", F.col("agreeing").cast("double") * 100.0 / F.col("labelled"))
 
     others = lines.where(F.col("category") == "Other").withColumn("label_category", F.lit(None).cast("string"))
-    predicted = to_name.transform(model.stages[-1].transform(
-        model.stages[2].transform(model.stages[1].transform(others))
-    ))
+    predicted = to_name.transform(model.stages[2].transform(model.stages[1].transform(others)))
     return {
         "predictions": predicted.select("txn_seq", "predicted_category"),
         "held_out": held_out,

@@ -66,13 +66,15 @@ def recurring_charges(
 def potential_savings(
     ledger: DataFrame, by: Sequence[str] = (), min_count: int = MIN_COUNT, max_avg=MAX_AVG
 ) -> DataFrame:
-    """Sum of the totals of all small recurring charges (0 when none)."""
+    """Sum of the totals of all small recurring charges (0 when none).
+
+    With ``by``, every group of the ledger has a row.
+    """
     rec = recurring_charges(ledger, by, min_count, max_avg)
     zero = F.lit(0).cast("decimal(28,2)")
     if by:
-        return rec.groupBy(*by).agg(
-            F.coalesce(F.sum("total_amount"), zero).cast("decimal(28,2)").alias("potential_savings")
-        )
+        rows = ledger.select(*by, zero.alias("total_amount")).unionByName(rec.select(*by, "total_amount"))
+        return rows.groupBy(*by).agg(F.sum("total_amount").cast("decimal(28,2)").alias("potential_savings"))
     return rec.agg(F.coalesce(F.sum("total_amount"), zero).cast("decimal(28,2)").alias("potential_savings"))
 
 

@@ -33,39 +33,14 @@ def rules_of(spark: SparkSession, root: str, name: str = BASE):
     return load_rule_set(read_rule_tables(spark, root), name)
 
 
-_STORED_LEDGERS: dict = {}
-
-
-def _input_snapshot(spark: SparkSession, df: DataFrame) -> tuple:
-    """(path, size, modification time) of every file a DataFrame reads."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(out)
-
-
 def ledger_of(spark: SparkSession, root: str) -> DataFrame:
-    """The base-rules ledger of the landed lines under ``root``, built once.
+    """The ledger of the landed lines under ``root``, labelled with the base rules.
 
-    The first call in a session builds the ledger and stores it as Parquet
-    under the session's checkpoint directory; later calls for the same
-    input files (same sizes and modification times) and the same rules
-    read the stored table, so reports never repeat the text and rule work
-    and their filters reach a plain Parquet scan.
+    It is planned from the raw tables, so a query only works out the labels it
+    uses.  Reports over a stored ledger take that table instead; see
+    ``jobs.build_ledger_job``.
     """
-    rules = rules_of(spark, root)
-    unified = read_unified(spark, root)
-    key = (id(spark), root.rstrip("/"), rules, _input_snapshot(spark, unified))
-    path = _STORED_LEDGERS.get(key)
-    if path is None:
-        path = new_run_folder(workspace(spark, "ledger_store"))
-        led.build_ledger(unified, rules).write.parquet(path)
-        _STORED_LEDGERS[key] = path
-    return spark.read.parquet(path)
+    return led.build_ledger(read_unified(spark, root), rules_of(spark, root))
 
 
 def workspace(spark: SparkSession, name: str) -> str:
@@ -150,12 +125,6 @@ def resolve_rule_sets_query(spark, root):
     return resolve_rule_sets(read_rule_tables(spark, root), read_table(spark, root, "accounts"))
 
 
-def _rule_set_names(spark, root) -> list[str]:
-    """Every rule-set name in the rule tables or chosen by an account, plus base."""
-    resolved = resolve_rule_sets_query(spark, root).select("rule_set").distinct()
-    return sorted(r["rule_set"] for r in resolved.limit(10_000).collect())
-
-
 # Stored ledger jobs ---------------------------------------------------------------
 
 def build_ledger(spark, root):
@@ -166,16 +135,15 @@ def build_ledger(spark, root):
 
 def per_account_rules_ledger(spark, root):
     """The ledger labelled with each account's chosen rule set, stored and read back."""
-    tables = read_rule_tables(spark, root)
-    sets = load_rule_sets(tables, _rule_set_names(spark, root))
+    sets = load_rule_sets(read_rule_tables(spark, root))
     df = led.build_ledger_by_rule_set(read_unified(spark, root), read_table(spark, root, "accounts"), sets)
     return jobs.store_table(df, workspace(spark, "ledger_by_rule_set"))
 
 
 def compare_rule_sets(spark, root):
-    tables = read_rule_tables(spark, root)
-    sets = load_rule_sets(tables, _rule_set_names(spark, root))
-    return jobs.compare_rule_sets(read_unified(spark, root), sets)
+    """Spending per category under every rule set that has rules or that an account chose."""
+    names = resolve_rule_sets_query(spark, root).select("rule_set").distinct()
+    return jobs.compare_rule_sets(read_unified(spark, root), load_rule_sets(read_rule_tables(spark, root)), names)
 
 
 def sanitize_statements(spark, root):

@@ -1,6 +1,6 @@
 """Report jobs: the period spending report and the top-transactions table.
 
-The spending report filters the ledger once, persists that filtered ledger,
+The spending report filters the ledger once, checkpoints that filtered ledger,
 and feeds all eight results from it, so the scan and the labelling work run
 once however many results are read.
 """
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from spendlens.operators.summaries import (
     daily_spending,
 )
 from spendlens.rules import RuleSet
+from spendlens.workspace import stable_checkpoint
 
 REPORT_COLUMNS = ("section", "item", "measure", "value")
 _NUMERIC = ("int", "bigint", "double", "float", "smallint", "tinyint")
@@ -79,9 +79,7 @@ def spending_report(
     item, measure, value, with ``by`` keys first).  Income and every
     percentage use the filtered ledger.
     """
-    filtered = filter_ledger(ledger, start, end, category, allocation).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    filtered = stable_checkpoint(filter_ledger(ledger, start, end, category, allocation))
     results = {
         "budget_variance": budget_variance(filtered, rules, by),
         "cash_flow_metrics": cash_flow_metrics(filtered, by),

@@ -11,8 +11,8 @@ A rule set that defines a section replaces the base set's section whole; a
 section it does not define is taken from ``base``.  Order is part of the data:
 the first matching category and the first matching merchant win.
 
-Rules are configuration, not data: each table is read with a hard row bound
-(:data:`MAX_RULE_ROWS`) and compiled into ordered ``CASE WHEN ... contains``
+Rules are configuration, not data: the tables are read whole and compiled into
+ordered ``CASE WHEN ... contains``
 expressions.  Matching then runs inside whole-stage code generation on every
 executor, with no join, shuffle or broadcast of the ledger.
 """
@@ -34,8 +34,6 @@ SECTION_TABLES = {
     "budget_percentages": "budget_targets",
     "known_merchants": "known_merchants",
 }
-# Upper bound on rows per rule table that may be compiled into expressions.
-MAX_RULE_ROWS = 20_000
 
 OTHER_CATEGORY = "Other"
 OTHER_ALLOCATION = "other"
@@ -79,17 +77,6 @@ def read_rule_tables(spark: SparkSession, root: str) -> RuleTables:
     )
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    limit = 4 * MAX_RULE_ROWS
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"{what} have more than {4 * MAX_RULE_ROWS} rows; rule tables are "
-            "configuration and must stay small enough to compile"
-        )
-    return rows
-
-
 def _rows_by_set(rows: list) -> dict[str, list]:
     out: dict[str, list] = {}
     for r in rows:
@@ -116,7 +103,7 @@ def load_rule_sets(tables: RuleTables, names: list[str] | None = None) -> dict[s
         one = part.select(F.lit(i).alias("section"), F.to_json(F.struct(*part.columns)).alias("row"))
         tagged = one if tagged is None else tagged.unionByName(one)
     by_section: dict[int, list] = {0: [], 1: [], 2: [], 3: []}
-    for r in _bounded_rows(tagged, "rule tables"):
+    for r in tagged.collect():
         by_section[r["section"]].append(json.loads(r["row"]))
     kw, al, bt, km = (_rows_by_set(by_section[i]) for i in range(4))
     if names is None:

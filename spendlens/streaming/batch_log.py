@@ -2,8 +2,10 @@
 
 ``foreachBatch`` sinks are at-least-once: after a stop, Spark may run the
 last micro-batch again with the same batch id.  Each write therefore goes to
-the ``_batch=<id>`` partition tagged with a fresh, increasing ``_attempt``
-number, and readers keep, per batch, only the rows of its latest attempt.
+the ``_batch=<id>`` partition tagged with the stream's id and a fresh,
+increasing ``_attempt`` number, and readers keep, per stream and batch, only the
+rows of its latest attempt.  A stream keeps its id as long as its checkpoint, so
+one that starts anew, or a second one, hides nothing that was written before.
 Nothing is ever deleted or overwritten, and a re-run batch is counted once.
 """
 
@@ -16,13 +18,16 @@ from pyspark.sql import functions as F
 
 BATCH = "_batch"
 ATTEMPT = "_attempt"
+STREAM = "_stream"
 
 
 def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Append one micro-batch's rows under ``table``, tagged with batch and attempt."""
     attempt = time.time_ns() // 1000
+    stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
     (
-        df.withColumn(ATTEMPT, F.lit(attempt).cast("bigint"))
+        df.withColumn(STREAM, F.lit(stream))
+        .withColumn(ATTEMPT, F.lit(attempt).cast("bigint"))
         .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("append")
         .partitionBy(BATCH)
@@ -31,11 +36,10 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of the latest attempt of every batch (without the bookkeeping columns).
+    """Rows of the latest attempt of every batch, with the number of that attempt.
 
     The attempt table has one row per batch; Spark broadcasts it when small.
     """
     rows = spark.read.parquet(table)
-    latest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    kept = rows.join(latest, [BATCH, ATTEMPT], "left_semi")
-    return kept.drop(ATTEMPT)
+    latest = rows.groupBy(STREAM, BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return rows.join(latest, [STREAM, BATCH, ATTEMPT], "left_semi").drop(STREAM, BATCH)

@@ -30,7 +30,7 @@ from spendlens.operators.ledger import build_ledger, rejected_lines
 from spendlens.operators.recurring import recurring_filter
 from spendlens.rules import RuleSet
 from spendlens.sources.statements import unify_statement_layouts
-from spendlens.streaming.batch_log import append_batch, read_batches
+from spendlens.streaming.batch_log import ATTEMPT, append_batch, read_batches
 
 SUM_TYPE = "decimal(28,2)"
 
@@ -88,7 +88,7 @@ def start_ledger_stream(
 
 def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows a stream has stored so far, each micro-batch counted once."""
-    return read_batches(spark, table).drop("_batch")
+    return read_batches(spark, table).drop(ATTEMPT)
 
 
 # Per-account partial aggregates ------------------------------------------------
@@ -189,7 +189,7 @@ def start_account_partials_stream(
 
 def read_partials(spark: SparkSession, table: str) -> DataFrame:
     """All stored partials, each micro-batch counted once."""
-    return read_batches(spark, table).drop("_batch")
+    return read_batches(spark, table).drop(ATTEMPT)
 
 
 # Sanitized files as they land ---------------------------------------------------
@@ -224,7 +224,7 @@ def merge_into_ledger(batch: DataFrame, table: str, batch_id: int) -> None:
     """Merge one batch of ledger rows into the stored ledger keyed by txn_seq.
 
     The batch is appended to the table's log; :func:`current_ledger` keeps,
-    per txn_seq, the row of the newest batch, so a re-landed line replaces
+    per txn_seq, the row written last, so a re-landed line replaces
     its earlier copy and re-running a merge changes nothing.
     """
     append_batch(batch.dropDuplicates(["txn_seq"]), table, batch_id)
@@ -233,5 +233,5 @@ def merge_into_ledger(batch: DataFrame, table: str, batch_id: int) -> None:
 def current_ledger(spark: SparkSession, table: str) -> DataFrame:
     """One row per txn_seq: the newest merged version of each line."""
     rows = read_batches(spark, table)
-    newest = rows.groupBy("txn_seq").agg(F.max("_batch").alias("_batch"))
-    return rows.join(newest, ["txn_seq", "_batch"], "left_semi").drop("_batch")
+    newest = rows.groupBy("txn_seq").agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return rows.join(newest, ["txn_seq", ATTEMPT], "left_semi").drop(ATTEMPT)
