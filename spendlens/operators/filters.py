@@ -28,13 +28,18 @@ def filter_period(ledger: DataFrame, start=None, end=None) -> DataFrame:
     """Keep rows with ``start <= txn_ts <= end``; a missing bound is open.
 
     Bounds are compared as timestamps, so a date-only end bound means
-    midnight at the start of that day.
+    midnight at the start of that day.  A ledger stored by ``txn_month`` is
+    read only in the months between the bounds.
     """
-    cond = F.lit(True)
+    cond, by_month = F.lit(True), "txn_month" in ledger.columns
     if start is not None:
         cond = cond & (F.col("txn_ts") >= _bound(start))
+        if by_month:
+            cond = cond & (F.col("txn_month") >= F.trunc(_bound(start), "month"))
     if end is not None:
         cond = cond & (F.col("txn_ts") <= _bound(end))
+        if by_month:
+            cond = cond & (F.col("txn_month") <= F.trunc(_bound(end), "month"))
     return ledger if start is None and end is None else ledger.where(cond)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.rules import RuleSet, allocation_expr
+
 
 def latest_category_labels(labels: DataFrame) -> DataFrame:
     """Per txn_seq, the label with the largest labeled_at (ties: greatest category).
@@ -23,6 +25,23 @@ def latest_category_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def apply_category_labels(ledger: DataFrame, labels: DataFrame, rules: RuleSet) -> DataFrame:
+    """The ledger with the categories holders set by hand in place of the rules'.
+
+    The latest label of a line holds for all its copies, and its allocation
+    follows the category.  Adds ``category_source``: 'label' or 'rule'.
+    """
+    latest = latest_category_labels(labels).select("txn_seq", F.col("category").alias("_label"))
+    corrected = ledger.join(latest, "txn_seq", "left").withColumns(
+        {
+            "category": F.coalesce("_label", "category"),
+            "category_source": F.when(F.col("_label").isNotNull(), "label").otherwise("rule"),
+        }
+    )
+    allocated = corrected.withColumn("allocation", allocation_expr(rules, F.col("category")))
+    return allocated.select(*ledger.columns, "category_source")
+
+
 def rule_agreement_with_labels(ledger: DataFrame, labels: DataFrame) -> DataFrame:
     """Per label category: labelled lines in the ledger, how many the rules agree with.
 

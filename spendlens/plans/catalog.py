@@ -11,19 +11,25 @@ call the operators directly for other values.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import approx, budget, labels, landing, ranking, recurring, summaries
+from spendlens.operators import (
+    approx, budget, forecast, labels, landing, ranking, recurring, rule_review, schedule, summaries,
+)
 from spendlens.operators import filters as flt
 from spendlens.operators import ledger as led
 from spendlens.operators.rulesets import resolve_rule_sets
-from spendlens.operators.schedule import recurring_charge_schedule as schedule
 from spendlens.operators.predict import predict_categories
 from spendlens.plans import jobs, reports
 from spendlens.rules import BASE, load_rule_set, load_rule_sets, read_rule_tables
 from spendlens.sources.csv import scan_raw_statements
+from spendlens.sources.csv import write_statements as write_csv
 from spendlens.sources.statements import read_table, read_unified
+from spendlens.sources.statements import unify_statement_layouts as unify_layouts
+from spendlens.sources.stored import publish
 from spendlens.workspace import checkpoint_dir, new_run_folder
 
 ACCOUNT = ["account_key"]
@@ -151,15 +157,28 @@ def sanitize_statements(spark, root):
 
 
 def write_statements(spark, root):
-    """Write redacted lines as headed CSV and read the folder back as text."""
-    from spendlens.workspace import new_run_folder
-    from spendlens.sources.csv import write_statements as write_csv
-
-    run = new_run_folder(workspace(spark, "statements_csv"))
+    """Store redacted lines as headed CSV in place of earlier ones and read them back as text."""
+    place = workspace(spark, "statements_csv")
+    run = new_run_folder(place)
     write_csv(landing.redact_columns(read_table(spark, root, "statement_lines")), run)
+    publish(spark, place, run)
     return scan_raw_statements(spark, run, multi_line=True)
 
 
+def ledger_by_month(spark, root):
+    """Store the ledger by transaction month and open it as a later session would."""
+    place = workspace(spark, "ledger_by_month")
+    jobs.build_ledger_job(read_unified(spark, root), rules_of(spark, root), place)
+    return jobs.open_ledger(spark, place)
+
+
+def apply_category_labels(spark, root):
+    """The ledger corrected by the categories holders set by hand, stored and read back."""
+    by_hand = read_table(spark, root, "category_labels")
+    corrected = labels.apply_category_labels(ledger_of(spark, root), by_hand, rules_of(spark, root))
+    return jobs.store_table(corrected, workspace(spark, "corrected_ledger"))
+
+
 # Filters ------------------------------------------------------------------------
 
 def spending_only(spark, root):
@@ -288,8 +307,22 @@ def top_recurring(spark, root):
     return recurring.top_recurring(ledger_of(spark, root))
 
 
+def ledger_with_cards(spark, root):
+    """The ledger of all lines, card charges included, where most subscriptions are paid."""
+    cards = unify_layouts(read_table(spark, root, "card_lines"))
+    return led.build_ledger(read_unified(spark, root).unionByName(cards), rules_of(spark, root))
+
+
 def recurring_charge_schedule(spark, root):
-    return schedule(ledger_of(spark, root))
+    return schedule.recurring_charge_schedule(ledger_with_cards(spark, root))
+
+
+def subscription_costs(spark, root):
+    return schedule.subscription_costs(ledger_with_cards(spark, root))
+
+
+def forecast_monthly_spending(spark, root, first=date(2024, 7, 1), coming=date(2025, 1, 1)):
+    return forecast.forecast_monthly_spending(ledger_of(spark, root), first, coming)
 
 
 # Ranking --------------------------------------------------------------------------
@@ -342,6 +375,23 @@ def transactions_report(spark, root):
     )
 
 
+def transactions_report_by_account(spark, root):
+    return reports.transactions_report(
+        ledger_of(spark, root), "2023-01-01 00:00:00", "2024-12-31 00:00:00",
+        category="Dining", allocation="All", pattern="coffee", k=10, by=ACCOUNT,
+    )
+
+
+# Reviewing the rules --------------------------------------------------------------
+
+def rule_keyword_audit(spark, root):
+    return rule_review.rule_keyword_audit(ledger_of(spark, root), read_table(spark, root, "category_keywords"))
+
+
+def suggest_known_merchants(spark, root):
+    return rule_review.suggest_known_merchants(ledger_of(spark, root), rules_of(spark, root))
+
+
 # Labels and sketches -------------------------------------------------------------
 
 def latest_category_labels(spark, root):

@@ -18,9 +18,8 @@ from spendlens.operators.filters import (
     filter_category,
     filter_period,
     search_descriptions,
-    spending_only,
 )
-from spendlens.operators.ranking import debit_rank
+from spendlens.operators.ranking import debit_rank, top_transactions
 from spendlens.operators.recurring import potential_savings, top_recurring
 from spendlens.operators.summaries import (
     cash_flow_metrics,
@@ -118,21 +117,17 @@ def transactions_report(
     allocation=None,
     pattern=None,
     k: int = 10,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Top-k spending transactions after the filters, formatted for display.
+    """Top-k spending transactions (per group) after the filters, formatted for display.
 
-    Columns: rank, date_text (yyyy-MM-dd), description, merchant, category,
-    allocation, amount_text ('$1,234.50'), txn_type.
+    Columns: the ``by`` keys, rank, date_text (yyyy-MM-dd), description, merchant,
+    category, allocation, amount_text ('$1,234.50'), txn_type.
     """
-    rows = search_descriptions(
-        filter_ledger(spending_only(ledger), start, end, category, allocation), pattern
-    )
-    top = rows.orderBy(F.col("debit").desc(), F.col("txn_seq").asc()).limit(k)
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("debit").desc(), F.col("txn_seq").asc())
-    return top.select(
-        F.row_number().over(w).cast("bigint").alias("rank"),
+    rows = search_descriptions(filter_ledger(ledger, start, end, category, allocation), pattern)
+    top = top_transactions(rows, k, by).select(
+        *by,
+        "rank",
         F.date_format("txn_ts", "yyyy-MM-dd").alias("date_text"),
         "description",
         "merchant",
@@ -140,4 +135,5 @@ def transactions_report(
         "allocation",
         F.concat(F.lit("$"), F.format_number("debit", 2)).alias("amount_text"),
         "txn_type",
-    ).orderBy("rank")
+    )
+    return top if by else top.orderBy("rank")

@@ -69,6 +69,27 @@ def unify_statement_layouts(statement_lines: DataFrame, amount_lines: DataFrame
     return out
 
 
+def unify_bank_files(lines: DataFrame) -> DataFrame:
+    """Unified text lines of bank files in mixed layouts, as ``csv.scan_bank_files`` reads them.
+
+    The file's header decides its layout: its amount goes into ``debit_raw``
+    unless it has a debit column.
+    """
+    own = F.array_contains("header", "debit")
+    return lines.select(
+        "txn_seq",
+        "account_key",
+        "source_file",
+        "landed_at",
+        F.col("txn_date").alias("date_raw"),
+        "description",
+        F.when(own, F.col("debit")).otherwise(F.col("amount")).alias("debit_raw"),
+        F.col("credit").alias("credit_raw"),
+        "memo",
+        F.when(~own & F.array_contains("header", "amount"), "single_amount").otherwise("debit_credit").alias("layout"),
+    )
+
+
 def read_unified(spark: SparkSession, root: str) -> DataFrame:
     """Unified statement lines of both layouts from a folder of landed tables."""
     return unify_statement_layouts(
