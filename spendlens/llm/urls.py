@@ -81,19 +81,45 @@ def address_of(url: Column) -> Column:
     return bind(_after_scheme(url), joined)
 
 
+def resolved(url: Column, target: Column) -> Column:
+    """The absolute form of a link's ``target`` on the page ``url``, without ``.`` and ``..``.
+
+    Targets with a scheme of their own are absolute already.
+    """
+    scheme = F.substring_index(url, "://", 1)
+    site, path = F.concat(scheme, F.lit("://"), host_of(url)), path_of(url)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"^/(.*/)", 1))
+    absolute = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.startswith("#"), url)
+        .otherwise(F.concat(site, folder, target))
+    )
+
+    def plain(link: Column) -> Column:
+        start = F.regexp_extract(link, r"^[^:]*://[^/?#]*", 0)
+        steps = F.split(F.regexp_replace(path_of(link), r"(/\.\.?)$", "$1/"), "/")
+
+        def step(kept: Column, part: Column) -> Column:
+            up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+            return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+        way = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")
+        rest = F.regexp_extract(link, r"^[^?#]*(.*)$", 1)
+        return F.when(start != "", F.concat(start, way, rest)).otherwise(link)
+
+    return bind(absolute, plain)
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for each canonical link and refresh redirect that a page's html declares."""
     html = F.col("html")
     canonical = F.regexp_extract(html, r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*http-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     links = pages.select("url", F.explode(F.array(canonical, refresh)).alias("_to")).where("_to <> ''")
-    scheme = F.substring_index("url", "://", 1)
-    target = (
-        F.when(F.col("_to").startswith("//"), F.concat(scheme, F.lit(":"), "_to"))
-        .when(F.col("_to").startswith("/"), F.concat(scheme, F.lit("://"), host_of(F.col("url")), "_to"))
-        .otherwise(F.col("_to"))
-    )
-    return links.select("url", target.alias("target"))
+    return links.select("url", resolved(F.col("url"), F.col("_to")).alias("target"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None) -> DataFrame:
@@ -111,7 +137,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | N
     """
     links = declared_links(pages)
     if redirects is not None:
-        links = links.union(redirects.select("url", "target"))
+        links = links.union(redirects.select("url", resolved(F.col("url"), F.col("target")).alias("target")))
     edges = links.select(address_of(F.col("url")).alias("a"), address_of(F.col("target")).alias("b")).dropna()
     groups = settle(connected_components(edges))
 

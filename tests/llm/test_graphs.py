@@ -85,6 +85,29 @@ def test_verdicts(spark):
     assert urls.judge_urls(table.limit(0), RULES).count() == 0
 
 
+def test_relative_links_are_resolved(spark):
+    """Made-up targets on one page, and the addresses they stand for."""
+    page = "http://x.org/a/b/c.html?q=1#top"
+    wanted = {
+        "new.html": "http://x.org/a/b/new.html",
+        "../en/": "http://x.org/a/en/",
+        "../../../..": "http://x.org/",
+        "./d/./e?u=http://y.org/../z": "http://x.org/a/b/d/e?u=http://y.org/../z",
+        "?id=3": "http://x.org/a/b/c.html?id=3",
+        "#part": page,
+        "/f/../g": "http://x.org/g",
+        "//y.org/h": "http://y.org/h",
+        "https://y.org": "https://y.org",
+        "mailto:someone": "mailto:someone",
+    }
+    table = spark.createDataFrame([(page, t) for t in wanted], "url string, target string")
+    rows = table.select("target", urls.resolved(table["url"], table["target"]).alias("to")).collect()
+    assert {r.target: r.to for r in rows} == wanted
+    refresh = '<meta http-equiv="refresh" content="0; url=../de/9">'
+    pages = spark.createDataFrame([(1, "http://m.org/a/1", refresh), (2, "http://m.org/de/9", '<link rel=canonical href="//b.net/">')], "page_id long, url string, html string")
+    assert [r.verdict for r in urls.judge_urls(pages, RULES).collect()] == ["block", "block"]
+
+
 def test_allow_wins_among_aliases(spark):
     links = [("http://m.org/1", "http://a.net/en/x"), ("http://m.org/1", "http://b.net/")]
     pages = spark.createDataFrame([(1, "http://m.org/1", None)], "page_id long, url string, html string")
