@@ -6,11 +6,13 @@ sketch hashes the runs, keeps the few with the smallest values and notes them in
 the order in which the text has them.  Two texts agree in a sketch the more
 often, the fewer edits lie between them.
 
-Texts that agree in a sketch are compared with the first text of their bucket,
-never all with each other.  An alignment within a band confirms each pair, and
-what is linked, over any number of steps, is one class.  Each sketch gives two
-keys, of two and of four runs: where a common passage fills a bucket with unlike
-texts, the finer key still brings like ones together.
+Texts that agree in a sketch form a bucket, and an alignment within a band
+confirms which of them are alike.  What is linked, over any number of steps, is
+one class.  All are first compared with one text of their bucket, then with the
+one that agrees with most others, which links most of what is alike.  Members
+that are still in different classes are then compared with each other, so every
+pair that shares a bucket is either linked or refuted.  Each sketch gives two
+keys, of two and of four runs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,11 @@ _words = re.compile(r"[^\W_]+").findall
 _SHUFFLES = np.random.default_rng(1).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Sketch values held at a time, which bounds the memory for very long texts.
 _AT_ONCE = 4_000_000
+#: Texts, and words of all texts, on either side of one comparison within a bucket.
+BLOCK = 1024
+BLOCK_WORDS = 2_000_000
+#: Counters that a text's words are dealt over.
+COUNTERS = 1024
 
 
 def normal_words(text: str) -> list[str]:
@@ -59,7 +66,7 @@ def sketch_keys(hashes: np.ndarray) -> np.ndarray:
     occurrence = np.empty(n, np.uint64)
     occurrence[order] = at - np.maximum.accumulate(np.where(again, 0, at))
     runs = mixed(runs + occurrence)
-    keys = []
+    keys: dict[int, list[np.ndarray]] = {depth: [] for depth in DEPTHS}
     few = max(1, _AT_ONCE // n)
     for low in range(0, SKETCHES, few):
         values = runs * _SHUFFLES[low : low + few, None]
@@ -69,8 +76,8 @@ def sketch_keys(hashes: np.ndarray) -> np.ndarray:
         for depth in DEPTHS:
             chosen = runs[np.sort(least[:, :depth], axis=1)]
             salt = np.arange(low, low + len(values), dtype=np.uint64) * np.uint64(8) + np.uint64(depth)
-            keys.append(mixed((chosen * PLACES[: chosen.shape[1]]).sum(axis=1, dtype=np.uint64) + mixed(salt + np.uint64(1))))
-    return np.concatenate(keys).view(np.int64)
+            keys[depth].append(mixed((chosen * PLACES[: chosen.shape[1]]).sum(axis=1, dtype=np.uint64) + mixed(salt + np.uint64(1))))
+    return np.concatenate([part for depth in DEPTHS for part in keys[depth]]).view(np.int64)
 
 
 def banded_distance(a: list[str], b: list[str], band: int) -> int | None:
@@ -123,6 +130,49 @@ def alike(a: list[str], b: list[str], similarity: float = SIMILARITY) -> bool:
         band = min(limit, band * 4)
 
 
+def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.DataFrame:
+    """Edges ``a, b`` between components that join all alike texts of one bucket, or of two blocks of it.
+
+    ``bucket`` has key, row, col, block, node, component, keys and text.  Texts
+    of one component are joined already.  A pair that shares several buckets is
+    compared in the one that comes first in ``keys``.
+
+    Word counts refute most pairs: dealing words over few counters can only
+    make texts more similar.  The rest are aligned, the most similar first, so
+    that a text which many resemble joins them before they meet each other.
+    """
+    component, block = bucket["component"].to_numpy(), bucket["block"].to_numpy()
+    key, one_block = bucket["key"].iat[0], bucket["row"].iat[0] == bucket["col"].iat[0]
+    keys = np.stack(bucket["keys"])
+    _, group = np.unique(component, return_inverse=True)
+    if group.max() == 0:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    words = [normal_words(text) for text in bucket["text"]]
+    hashes = WordHashes()
+    counts = np.stack([np.bincount(hashes.of(w) % np.uint64(COUNTERS), minlength=COUNTERS) for w in words]).astype(np.int32)
+    lengths = np.array([len(w) for w in words])
+
+    found = []
+    for i in range(len(component) - 1):
+        j = np.arange(i + 1, len(component))
+        longer = np.maximum(lengths[i], lengths[j])
+        limit = np.floor((1 - similarity) * longer + 1e-9)
+        j = j[(group[j] != group[i]) & (one_block | (block[j] != block[i])) & (np.abs(lengths[j] - lengths[i]) <= limit)]
+        j = j[keys[i][(keys[j] == keys[i]).argmax(axis=1)] == key]
+        apart = np.abs(counts[j] - counts[i]).sum(axis=1)
+        # The longer text has at least so many words that the other lacks.
+        lacking = (apart + np.abs(lengths[j] - lengths[i])) / 2
+        near = lacking <= np.floor((1 - similarity) * np.maximum(lengths[i], lengths[j]) + 1e-9)
+        found.append(np.stack([apart[near], np.full(near.sum(), i), j[near]]))
+    _, left, right = (pairs := np.concatenate(found, axis=1))[:, np.argsort(pairs[0], kind="stable")]
+    edges = []
+    for i, j in zip(left.tolist(), right.tolist()):
+        if group[i] != group[j] and alike(words[i], words[j], similarity):
+            edges.append((component[i], component[j]))
+            group[group == group[j]] = group[i]
+    return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
+
+
 def group_near_duplicates(
     documents: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -143,40 +193,57 @@ def group_near_duplicates(
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            contents, keys = [], []
+            contents, keys, sizes = [], [], []
             for text in batch["text"]:
                 words = normal_words(text or "")
                 contents.append(hashlib.md5(" ".join(words).encode("utf-8", "surrogatepass")).hexdigest() if words else None)
                 keys.append(sketch_keys(hashes.of(words)) if words else None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "content": contents, "keys": keys})
+                sizes.append(len(words))
+            yield pd.DataFrame(
+                {"doc_id": batch["doc_id"], "row_key": batch["row_key"], "content": contents, "keys": keys, "n_words": sizes}
+            )
 
-    sketched = settle(rows.mapInPandas(sketch, f"doc_id {id_type}, row_key long, content string, keys array<long>"))
+    sketched = settle(rows.mapInPandas(sketch, f"doc_id {id_type}, row_key long, content string, keys array<long>, n_words long"))
 
     # Equal texts are one node from here on.
     nodes = settle(
         sketched.dropna(subset=["content"])
         .groupBy("content")
-        .agg(F.min(F.struct("row_key", "keys")).alias("first"), F.min(F.struct("doc_id", "row_key")).alias("stands"))
+        .agg(F.min(F.struct("row_key", "keys", "n_words")).alias("first"), F.min(F.struct("doc_id", "row_key")).alias("stands"))
         .select("content", "first.*", "stands")
     )
     buckets = nodes.select(F.col("row_key").alias("node"), F.explode("keys").alias("key"))
     leaders = settle(
-        buckets.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        buckets.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     )
-    pairs = settle(buckets.join(leaders, "key").where("node <> leader").select("node", "leader").distinct())
-
+    shared = settle(buckets.join(leaders, "key"))
     texts = rows.select("row_key", "text")
-    left = texts.withColumnsRenamed({"row_key": "node", "text": "one"})
-    right = texts.withColumnsRenamed({"row_key": "leader", "text": "other"})
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             same = [alike(normal_words(a), normal_words(b), similarity) for a, b in zip(batch["one"], batch["other"])]
             yield batch.loc[same, ["a", "b"]]
 
-    both = pairs.join(left, "node").join(right, "leader")
-    edges = both.select(F.col("node").alias("a"), F.col("leader").alias("b"), "one", "other").mapInPandas(confirm, "a long, b long")
-    groups = connected_components(edges)
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        left = texts.withColumnsRenamed({"row_key": "node", "text": "one"})
+        right = texts.withColumnsRenamed({"row_key": "leader", "text": "other"})
+        both = settle(pairs.distinct()).join(left, "node").join(right, "leader")
+        return both.select("a", "b", "one", "other").mapInPandas(confirm, "a long, b long")
+
+    def undecided(groups: DataFrame) -> DataFrame:
+        """Members of buckets that hold several classes; buckets of two are decided by their first comparison."""
+        placed = shared.where("n > 2").join(groups, "node", "left")
+        placed = placed.select("key", "node", "n", F.coalesce("component", "node").alias("component"))
+        several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return settle(placed.join(several.select("key"), "key"))
+
+    first = shared.where("node <> leader").select("node", "leader", F.col("node").alias("a"), F.col("leader").alias("b"))
+    groups = connected_components(confirmed(first))
+    for compared in (_with_best_known(confirmed), _with_each_other(texts, nodes, similarity)):
+        members = undecided(groups)
+        if members.isEmpty():
+            break
+        groups = _merged(groups, compared(members))
 
     placed = settle(
         nodes.join(groups, nodes["row_key"] == groups["node"], "left").select(
@@ -193,6 +260,50 @@ def group_near_duplicates(
     )
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after ``links`` between components; a node not in it is its own component."""
+    moves = settle(connected_components(links).toDF("old", "new"))
+    moved = groups.join(moves, groups["component"] == moves["old"], "left")
+    alone = moves.join(groups, moves["old"] == groups["node"], "left_anti")
+    return settle(moved.select("node", F.coalesce("new", "component").alias("component")).union(alone))
+
+
+def _with_best_known(confirmed: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """Links of bucket members to the one of their bucket that shares buckets with most others."""
+
+    def compared(members: DataFrame) -> DataFrame:
+        known = members.groupBy("node").agg(F.sum("n").alias("known"))
+        best = members.join(known, "node").groupBy("key").agg(F.max(F.struct("known", "node", "component")).alias("best"))
+        pairs = members.join(best, "key").where("component <> best.component")
+        ends = [F.col("component").alias("a"), F.col("best.component").alias("b")]
+        return confirmed(pairs.select("node", F.col("best.node").alias("leader"), *ends))
+
+    return compared
+
+
+def _with_each_other(texts: DataFrame, nodes: DataFrame, similarity: float) -> Callable[[DataFrame], DataFrame]:
+    """Links between all bucket members, each block of a large bucket meeting every other."""
+
+    def compared(members: DataFrame) -> DataFrame:
+        told = texts.join(members.select(F.col("node").alias("row_key")).distinct(), "row_key").dropDuplicates(["row_key"])
+        told = settle(told.join(nodes.select("row_key", "keys", "n_words"), "row_key").withColumnRenamed("row_key", "node"))
+        sizes = members.join(told.select("node", "n_words"), "node").groupBy("key").agg(
+            F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_words") / BLOCK_WORDS)).alias("blocks")
+        )
+        dealt = members.join(settle(sizes), "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        placed = met.select(
+            "key", F.least("block", "met").alias("row"), F.greatest("block", "met").alias("col"), "block", "node", "component"
+        )
+        return (
+            placed.join(told, "node")
+            .groupBy("key", "row", "col")
+            .applyInPandas(lambda bucket: link_members(bucket, similarity), "a long, b long")
+        )
+
+    return compared
+
+
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row of each class of :func:`group_near_duplicates`, with all its columns.
 
