@@ -15,10 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.words import GAP
+from spendlens.llm.words import GAP, bind
 
 ASSIGN = re.compile(
     r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -30,6 +30,13 @@ KINDS = ("assign", "access", "hex")
 #: Documents whose words show the models what ordinary identifiers look like.
 SAMPLE_DOCUMENTS = 500
 RANDOM_STRINGS = 20_000
+#: What joins two words, or the repeated signs of a line, in ordinary text.
+JOINTS = ("_", "-", "/", "=", "+")
+#: Sample lines of each two signs, and their length.
+LINES, LINE = 100, 100
+DATES = 2_000
+#: Mean log-likelihood ratio from which a token counts as random.
+LEAST = 0.3
 
 
 class Span(NamedTuple):
@@ -51,8 +58,9 @@ def labelled_samples(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """``text, random``: random strings (1) and ordinary identifiers (0).
 
     The strings are digests in hexadecimal, base 64 and base 32 alphabets.
-    The identifiers are words, and pairs of words joined by an underscore, from
-    ``SAMPLE_DOCUMENTS`` documents picked by a hash of their text.
+    The identifiers are words, and pairs of words joined by one of ``JOINTS`` or
+    by a capital, from ``SAMPLE_DOCUMENTS`` documents picked by a hash of their
+    text; with them go separator lines and dates.
     """
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
     strings = documents.sparkSession.range(RANDOM_STRINGS).select(
@@ -65,9 +73,23 @@ def labelled_samples(documents: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.col(text_col)
     picked = documents.select(text.alias("text")).dropna().orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
     words = F.filter(F.split("text", GAP), lambda w: w.rlike("^[A-Za-z]{2,}$"))
-    pairs = F.zip_with(words, F.slice(words, 2, 1_000_000), lambda a, b: F.concat_ws("_", a, b))
-    names = picked.select(F.explode(F.concat(words, pairs)).alias("text"), F.lit(0).alias("random"))
-    return strings.union(names)
+    joints = F.array(*[F.lit(j) for j in JOINTS])
+
+    def paired(words: Column) -> Column:
+        def pair(word: Column, i: Column) -> Column:
+            turn, after = i % (len(JOINTS) + 1), F.get(words, i + 1)
+            return F.when(turn == len(JOINTS), F.concat(word, F.initcap(after))).otherwise(F.concat(word, F.get(joints, turn), after))
+
+        return F.concat(words, F.array_compact(F.transform(words, pair)))
+
+    names = picked.select(F.explode(bind(words, paired)).alias("text"), F.lit(0).alias("random"))
+    lines = [((a + b) * (LINE // 2), 0) for a in JOINTS for b in JOINTS] * LINES
+    day = F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") * 5).cast("int"))
+    dates = documents.sparkSession.range(DATES).select(
+        F.when(F.col("id") % 2 == 0, F.date_format(day, "yyyy-MM-dd-")).otherwise(F.date_format(day, "yyyy/MM/dd/")).alias("text"),
+        F.lit(0).alias("random"),
+    )
+    return strings.union(names).union(dates).union(documents.sparkSession.createDataFrame(lines, "text string, random int"))
 
 
 def _codes(text: str) -> np.ndarray:
@@ -94,7 +116,7 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
 
 
 def randomness(token: str, ratio: np.ndarray) -> float:
-    """Mean log-likelihood ratio per character of ``token``; above 0 it looks random."""
+    """Mean log-likelihood ratio per character of ``token``; well above 0 it looks random."""
     codes = _codes(token)
     return float(ratio[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
 
@@ -111,7 +133,7 @@ def find_secrets_in(text: str, ratio: np.ndarray, least: float) -> tuple[list[Sp
 
 
 def find_secrets(
-    documents: DataFrame, ratio: np.ndarray, least: float = 0.0, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, ratio: np.ndarray, least: float = LEAST, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Secrets in each row's whole text.
 
@@ -136,7 +158,7 @@ def find_secrets(
     return rows.mapInPandas(scan, f"doc_id {id_type}, base {span}, spans {span}")
 
 
-def mask_secrets(documents: DataFrame, ratio: np.ndarray, least: float = 0.0, text_col: str = "text") -> DataFrame:
+def mask_secrets(documents: DataFrame, ratio: np.ndarray, least: float = LEAST, text_col: str = "text") -> DataFrame:
     """``documents`` with every secret in the text replaced by ``[SECRET]``.
 
     Overlapping spans become one mark.  Null texts stay null.
