@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables with production parameters.
 
-Every function takes ``(spark, root)``, where ``root`` holds the tables as
-``<name>.parquet``, and returns a DataFrame.
+Most functions take ``(spark, root)``, where ``root`` holds the tables as
+``<name>.parquet``; the last take a table of documents.  All return a DataFrame.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import mixture, neardup, packing, passages, pii, quality, secrets, sharding, urls, vectors
+from spendlens.llm import manifest, mixture, nearest, neardup, packing, passages, pii, quality, repetition, secrets, sharding, urls, vectors
 
 SHARDS = 24
 URL_RULES = (
@@ -108,3 +108,48 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard of 24, its slot there, and its shard if there were 25."""
     return sharding.shard_documents(table(spark, root, "documents"), SHARDS)
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours, among all embeddings, of each whose id is divisible by 50."""
+    embeddings = table(spark, root, "embeddings")
+    return nearest.find_nearest(embeddings, embeddings["vec_id"] % 50 == 0)
+
+
+def repetition_summary(documents: DataFrame) -> DataFrame:
+    """Every document's longest run of repeated words, and digests of all runs and of what is left without them.
+
+    The longest run is the first by start, then period, of those of greatest
+    length.  ``exponent_milli`` is its length in thousandths of its period.
+    """
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    found = repetition.find_repetition(documents).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        (-F.col("longest.less")).alias("length"),
+        "longest.period",
+        F.expr("-1000 * longest.less DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_check(documents: DataFrame) -> DataFrame:
+    """Every document's place in the manifest, and whether the text received for it is the one listed.
+
+    ``documents`` has the columns of the table and ``received_text``.
+    """
+    listed = manifest.build_manifest(documents, received={"text": "received_text"})
+    folded = listed.withColumn("folded_root", manifest.folded_root(F.col("received_leaf"), F.col("path")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
