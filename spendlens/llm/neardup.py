@@ -2,17 +2,16 @@
 
 A document is a sequence of lower-case words and is described by its runs of
 five words, a run that returns being told apart by its occurrence number.  Each
-sketch hashes the runs, keeps the few with the smallest values and notes them in
-the order in which the text has them.  Two texts agree in a sketch the more
-often, the fewer edits lie between them.
+sketch hashes the runs and keeps the three with the smallest values; any two of
+them, in the order in which the text has them, are a key.  Two texts share a key
+the more often, the fewer edits lie between them.
 
-Texts that agree in a sketch form a bucket, and an alignment within a band
+Texts that share a key form a bucket, and an alignment within a band
 confirms which of them are alike.  What is linked, over any number of steps, is
 one class.  All are first compared with one text of their bucket, then with the
 one that agrees with most others, which links most of what is alike.  Members
-that are still in different classes are then compared with each other, so every
-pair that shares a bucket is either linked or refuted.  Each sketch gives two
-keys, of two and of four runs.
+that these links have not joined are then compared with each other, so every
+pair that shares a bucket is either linked or refuted.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,9 @@ from spendlens.llm.hashing import PLACES, WordHashes, mixed, run_hashes
 from spendlens.llm.store import settle
 
 RUN = 5
-SKETCHES = 24
-DEPTHS = (2, 4)
+SKETCHES = 20
+#: Runs that a sketch keeps.
+KEPT = 3
 SIMILARITY = 0.8
 
 _words = re.compile(r"[^\W_]+").findall
@@ -54,7 +55,7 @@ def normal_words(text: str) -> list[str]:
 
 
 def sketch_keys(hashes: np.ndarray) -> np.ndarray:
-    """A key for each sketch and depth of a text given by its words' hashes.
+    """The keys of a text given by its words' hashes, those of each sketch together.
 
     A text of fewer than five words counts as one run.
     """
@@ -66,18 +67,17 @@ def sketch_keys(hashes: np.ndarray) -> np.ndarray:
     occurrence = np.empty(n, np.uint64)
     occurrence[order] = at - np.maximum.accumulate(np.where(again, 0, at))
     runs = mixed(runs + occurrence)
-    keys: dict[int, list[np.ndarray]] = {depth: [] for depth in DEPTHS}
+    deep = min(KEPT, n)
+    chosen = list(combinations(range(deep), min(2, deep)))
+    keys = []
     few = max(1, _AT_ONCE // n)
     for low in range(0, SKETCHES, few):
         values = runs * _SHUFFLES[low : low + few, None]
-        deep = min(max(DEPTHS), n)
-        least = np.argpartition(values, deep - 1, axis=1)[:, :deep] if deep < n else np.tile(np.arange(n), (len(values), 1))
-        least = np.take_along_axis(least, np.argsort(np.take_along_axis(values, least, 1), axis=1), 1)
-        for depth in DEPTHS:
-            chosen = runs[np.sort(least[:, :depth], axis=1)]
-            salt = np.arange(low, low + len(values), dtype=np.uint64) * np.uint64(8) + np.uint64(depth)
-            keys[depth].append(mixed((chosen * PLACES[: chosen.shape[1]]).sum(axis=1, dtype=np.uint64) + mixed(salt + np.uint64(1))))
-    return np.concatenate([part for depth in DEPTHS for part in keys[depth]]).view(np.int64)
+        least = np.argpartition(values, deep - 1, axis=1)[:, :deep] if deep < n else np.tile(at, (len(values), 1))
+        kept = runs[np.sort(least, axis=1)]
+        salt = mixed(np.arange(low + 1, low + len(values) + 1, dtype=np.uint64))
+        keys += [mixed((kept[:, pair] * PLACES[: len(pair)]).sum(axis=1, dtype=np.uint64) + salt) for pair in map(list, chosen)]
+    return np.unique(np.concatenate(keys)).view(np.int64)
 
 
 def banded_distance(a: list[str], b: list[str], band: int) -> int | None:
@@ -135,7 +135,7 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
 
     ``bucket`` has key, row, col, block, node, component, keys and text.  Texts
     of one component are joined already.  A pair that shares several buckets is
-    compared in the one that comes first in ``keys``.
+    compared in the one of the smallest key.
 
     Word counts refute most pairs: dealing words over few counters can only
     make texts more similar.  The rest are aligned, the most similar first, so
@@ -143,7 +143,7 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
     """
     component, block = bucket["component"].to_numpy(), bucket["block"].to_numpy()
     key, one_block = bucket["key"].iat[0], bucket["row"].iat[0] == bucket["col"].iat[0]
-    keys = np.stack(bucket["keys"])
+    keys = [frozenset(k.tolist()) for k in bucket["keys"]]
     _, group = np.unique(component, return_inverse=True)
     if group.max() == 0:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -158,7 +158,6 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
         longer = np.maximum(lengths[i], lengths[j])
         limit = np.floor((1 - similarity) * longer + 1e-9)
         j = j[(group[j] != group[i]) & (one_block | (block[j] != block[i])) & (np.abs(lengths[j] - lengths[i]) <= limit)]
-        j = j[keys[i][(keys[j] == keys[i]).argmax(axis=1)] == key]
         apart = np.abs(counts[j] - counts[i]).sum(axis=1)
         # The longer text has at least so many words that the other lacks.
         lacking = (apart + np.abs(lengths[j] - lengths[i])) / 2
@@ -167,7 +166,7 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
     _, left, right = (pairs := np.concatenate(found, axis=1))[:, np.argsort(pairs[0], kind="stable")]
     edges = []
     for i, j in zip(left.tolist(), right.tolist()):
-        if group[i] != group[j] and alike(words[i], words[j], similarity):
+        if group[i] != group[j] and min(keys[i] & keys[j]) == key and alike(words[i], words[j], similarity):
             edges.append((component[i], component[j]))
             group[group == group[j]] = group[i]
     return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
@@ -230,20 +229,21 @@ def group_near_duplicates(
         both = settle(pairs.distinct()).join(left, "node").join(right, "leader")
         return both.select("a", "b", "one", "other").mapInPandas(confirm, "a long, b long")
 
-    def undecided(groups: DataFrame) -> DataFrame:
-        """Members of buckets that hold several classes; buckets of two are decided by their first comparison."""
-        placed = shared.where("n > 2").join(groups, "node", "left")
+    def undecided(links: DataFrame) -> DataFrame:
+        """Members of buckets that ``links`` do not join; buckets of two are decided by their first comparison."""
+        placed = shared.where("n > 2").join(_joined(links), "node", "left")
         placed = placed.select("key", "node", "n", F.coalesce("component", "node").alias("component"))
         several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         return settle(placed.join(several.select("key"), "key"))
 
     first = shared.where("node <> leader").select("node", "leader", F.col("node").alias("a"), F.col("leader").alias("b"))
-    groups = connected_components(confirmed(first))
+    links = settle(confirmed(first))
     for compared in (_with_best_known(confirmed), _with_each_other(texts, nodes, similarity)):
-        members = undecided(groups)
+        members = undecided(links)
         if members.isEmpty():
             break
-        groups = _merged(groups, compared(members))
+        links = settle(links.union(compared(members)))
+    groups = connected_components(links)
 
     placed = settle(
         nodes.join(groups, nodes["row_key"] == groups["node"], "left").select(
@@ -260,12 +260,15 @@ def group_near_duplicates(
     )
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (node, component) after ``links`` between components; a node not in it is its own component."""
-    moves = settle(connected_components(links).toDF("old", "new"))
-    moved = groups.join(moves, groups["component"] == moves["old"], "left")
-    alone = moves.join(groups, moves["old"] == groups["node"], "left_anti")
-    return settle(moved.select("node", F.coalesce("new", "component").alias("component")).union(alone))
+def _joined(links: DataFrame) -> DataFrame:
+    """``node, component``: nodes that ``links`` join in a step or two share a component.
+
+    Longer chains may keep several; what matters is that none is too large.
+    """
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("to")).union(links.select("b", "a"))
+    nearest = settle(both.groupBy("node").agg(F.min("to").alias("to")).select("node", F.least("node", "to").alias("to")))
+    next_ = nearest.select(F.col("node").alias("to"), F.col("to").alias("component"))
+    return nearest.join(next_, "to").select("node", "component")
 
 
 def _with_best_known(confirmed: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
