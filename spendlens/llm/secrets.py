@@ -10,7 +10,9 @@ character decides.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -59,8 +61,8 @@ def labelled_samples(documents: DataFrame, text_col: str = "text") -> DataFrame:
 
     The strings are digests in hexadecimal, base 64 and base 32 alphabets.
     The identifiers are words, and pairs of words joined by one of ``JOINTS`` or
-    by a capital, from ``SAMPLE_DOCUMENTS`` documents picked by a hash of their
-    text; with them go separator lines and dates.
+    by a capital, from the ``SAMPLE_DOCUMENTS`` different texts whose hashes are
+    smallest; with them go separator lines and dates.
     """
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
     strings = documents.sparkSession.range(RANDOM_STRINGS).select(
@@ -70,8 +72,10 @@ def labelled_samples(documents: DataFrame, text_col: str = "text") -> DataFrame:
         .alias("text"),
         F.lit(1).alias("random"),
     )
-    text = F.col(text_col)
-    picked = documents.select(text.alias("text")).dropna().orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
+    hashed = documents.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")).where("text IS NOT NULL")
+    # Only hashes are sorted; the texts stay where they are until the last hash is known.
+    last = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS).agg(F.max("hash")).first()[0]
+    picked = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"])
     words = F.filter(F.split("text", GAP), lambda w: w.rlike("^[A-Za-z]{2,}$"))
     joints = F.array(*[F.lit(j) for j in JOINTS])
 
@@ -124,10 +128,13 @@ def randomness(token: str, ratio: np.ndarray) -> float:
 def find_secrets_in(text: str, ratio: np.ndarray, least: float) -> tuple[list[Span], list[Span]]:
     """Spans in the fixed formats, and all spans, those that only the models find included."""
     base = fixed_formats(text)
+    starts = [span.start for span in base]
+    # Where the spans that start so early end at the latest.
+    reach = [-1, *accumulate((span.end for span in base), max)]
     found = [
         Span(m.start(), 3, m.end(), "random")
         for m in TOKEN.finditer(text)
-        if not any(s.start < m.end() and m.start() < s.end for s in base) and randomness(m[0], ratio) >= least
+        if reach[bisect_left(starts, m.end())] <= m.start() and randomness(m[0], ratio) >= least
     ]
     return base, sorted(base + found) if found else base
 
