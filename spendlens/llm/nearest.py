@@ -204,8 +204,15 @@ def _searched(distinct: DataFrame, wanted: int, ratio: float) -> DataFrame:
     count = distinct.count()
     depth = max(0, math.ceil(math.log2(min(MOST_CELLS, count / CELL))))
     share = math.ceil(min(1.0, SAMPLE / count) * 1_000_000)
-    sample = distinct.where(F.pmod(F.xxhash64("same"), F.lit(1_000_000)) < share).select("unit") if depth else distinct.limit(1).select("unit")
-    cells = Splits(project(np.stack(sample.toPandas()["unit"])), depth)
+
+    def projected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"point": list(project(np.stack(batch["unit"])))})
+
+    sample = distinct.where(F.pmod(F.xxhash64("same"), F.lit(1_000_000)) < share).select("unit") if depth else distinct.limit(0).select("unit")
+    points = sample.mapInPandas(projected, "point array<double>").toPandas()["point"]
+    cells = Splits(np.stack(points) if len(points) else np.zeros((0, DIRECTIONS)), depth)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

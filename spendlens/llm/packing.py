@@ -59,7 +59,6 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 2**16:
             raise ValueError("the vocabulary needs more than 16 bits")
         self.known: dict[str, bytes] = {}
