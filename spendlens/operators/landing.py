@@ -11,18 +11,26 @@ from spendlens.operators.ledger import rejected_lines
 SENSITIVE_COLUMNS = ("bank_rtn", "account_number", "check_number", "account_running_balance")
 
 
+def _plain(name: str) -> str:
+    return name.strip().lower().replace(" ", "_")
+
+
 def redact_columns(df: DataFrame, columns=SENSITIVE_COLUMNS) -> DataFrame:
-    """Drop whichever sensitive columns exist, in any letter case; the rest is kept."""
-    return df.drop(*columns)
+    """Drop whichever sensitive columns exist; the rest is kept.
+
+    Letter case doesn't matter, and a space equals an underscore.
+    """
+    secret = {_plain(c) for c in columns}
+    return df.drop(*[c for c in df.columns if _plain(c) in secret])
 
 
 def redaction_report(columns: list[str], sensitive=SENSITIVE_COLUMNS) -> dict:
     """Which sensitive columns a header has, lacks, and which columns remain."""
-    present, secret = {c.lower() for c in columns}, {c.lower() for c in sensitive}
+    present, secret = {_plain(c) for c in columns}, {_plain(c) for c in sensitive}
     return {
-        "removed_columns": [c for c in sensitive if c.lower() in present],
-        "missing_columns": [c for c in sensitive if c.lower() not in present],
-        "remaining_columns": [c for c in columns if c.lower() not in secret],
+        "removed_columns": [c for c in sensitive if _plain(c) in present],
+        "missing_columns": [c for c in sensitive if _plain(c) not in present],
+        "remaining_columns": [c for c in columns if _plain(c) not in secret],
     }
 
 

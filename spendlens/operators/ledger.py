@@ -8,6 +8,8 @@ ledger build scales with the number of input splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,12 @@ def conform_amounts(df: DataFrame) -> DataFrame:
     )
 
 
-def parse_dates(df: DataFrame) -> DataFrame:
-    """Add ``txn_ts`` from ``date_raw`` and keep only lines whose date parses."""
-    return df.withColumn("txn_ts", parse_posting_date(F.col("date_raw"))).where(
+def parse_dates(df: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
+    """Add ``txn_ts`` from ``date_raw`` and keep only lines whose date parses.
+
+    ``formats`` are date patterns accepted besides the usual ones.
+    """
+    return df.withColumn("txn_ts", parse_posting_date(F.col("date_raw"), formats)).where(
         F.col("txn_ts").isNotNull()
     )
 
@@ -106,7 +111,7 @@ def _check_unified(unified: DataFrame) -> None:
     require_columns(unified, ("date_raw", "description"))
 
 
-def build_ledger(unified: DataFrame, rules: RuleSet) -> DataFrame:
+def build_ledger(unified: DataFrame, rules: RuleSet, date_formats: Sequence[str] = ()) -> DataFrame:
     """The typed, labelled ledger from unified statement lines.
 
     Lines whose date does not parse are dropped (see :func:`rejected_lines`);
@@ -119,7 +124,7 @@ def build_ledger(unified: DataFrame, rules: RuleSet) -> DataFrame:
     d = F.col("description")
     # Lower-cased and cleaned text are projected once; every keyword and
     # merchant test reads those columns instead of recomputing them.
-    staged = parse_dates(unified).select(
+    staged = parse_dates(unified, date_formats).select(
         "txn_seq", "account_key", "source_file", "txn_ts", "description", "memo",
         conform_amount(F.col("debit_raw")).alias("debit"),
         conform_amount(F.col("credit_raw")).alias("credit"),
@@ -176,7 +181,7 @@ def build_ledger_by_rule_set(
     )
 
 
-def rejected_lines(unified: DataFrame) -> DataFrame:
+def rejected_lines(unified: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Lines the ledger drops because their date is missing or does not parse.
 
     ``reason`` is 'missing_date' for null, empty or blank text, else
@@ -184,7 +189,7 @@ def rejected_lines(unified: DataFrame) -> DataFrame:
     """
     _check_unified(unified)
     raw = F.col("date_raw")
-    return unified.where(parse_posting_date(raw).isNull()).select(
+    return unified.where(parse_posting_date(raw, date_formats).isNull()).select(
         "txn_seq", "account_key", "source_file", "date_raw",
         F.when(raw.isNull() | (strip_ws(raw) == F.lit("")), F.lit("missing_date"))
         .otherwise(F.lit("unparsable_date"))

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators.filters import filter_period
+from spendlens.operators.landing import redact_columns
 from spendlens.plans import jobs
 from spendlens.sources.csv import scan_raw_statements, scan_statements
+from spendlens.sources.stored import current_run, publish
 from tests.helpers import GOLDEN_LINES, TEST_RULES, unified
 
 # Made-up bank files: columns in different orders, one with a single amount.
@@ -72,3 +74,32 @@ def test_a_run_replaces_the_stored_ledger(spark):
     assert "txn_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
     nothing = jobs.build_ledger_job(unified(spark, later).limit(0), TEST_RULES, place)
     assert nothing["ledger"].count() == jobs.open_ledger(spark, place).count() == 0
+
+
+def test_exports_as_banks_print_them(spark):
+    """Made-up exports: printed names, unnamed columns, sensitive columns and named months."""
+    files = {
+        "1/a.csv": ",Date,Bank RTN,Description,,DEBIT,credit,\nx,31-jan-2024,99,COSTCO,x,30.00,,x\nx,February 3, 99,CAFE,x,4.00,,x\n",
+        "2/b.csv": 'date,Description,Amount\n"JANUARY 5, 2024",UBER TRIP,12.50\n1/6/2024,UBER TRIP,1.00\n2024-01-07,UBER TRIP,2.00\n30-Feb-2024,UBER TRIP,3.00\n',
+    }
+    out = jobs.load_bank_csv(spark, _folder(files), TEST_RULES, tempfile.mkdtemp())
+    rows = out["ledger"].orderBy("txn_ts").collect()
+    assert [(str(r.txn_ts)[:10], r.description, float(r.debit)) for r in rows] == [
+        ("2024-01-05", "UBER TRIP", 12.5),
+        ("2024-01-06", "UBER TRIP", 1.0),
+        ("2024-01-07", "UBER TRIP", 2.0),
+        ("2024-01-31", "COSTCO", 30.0),
+    ]
+    assert sorted(r.date_raw for r in out["rejected"].collect()) == ["30-Feb-2024", "February 3"]
+
+
+def test_printed_names_of_sensitive_columns_are_redacted(spark):
+    table = spark.createDataFrame([("1", "2", "3")], ["Bank RTN", "ACCOUNT_NUMBER", "Memo"])
+    assert redact_columns(table).columns == ["Memo"]
+
+
+def test_the_run_that_finished_last_counts(spark):
+    place = tempfile.mkdtemp()
+    for run in ("run=2", "run=1"):
+        publish(spark, place, f"{place}/{run}")
+    assert current_run(spark, place) == f"{place}/run=1"
