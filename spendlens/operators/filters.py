@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.rules import OTHER_ALLOCATION, RuleSet
+
 ALL = "All"
 
 
@@ -52,10 +54,20 @@ def filter_category(ledger: DataFrame, category=None) -> DataFrame:
     return ledger if _no_filter(category) else ledger.where(F.col("category") == F.lit(category))
 
 
-def filter_allocation(ledger: DataFrame, allocation=None) -> DataFrame:
-    """Keep rows of exactly this allocation; 'All', empty or None keeps every row."""
+def filter_allocation(ledger: DataFrame, allocation=None, rules: RuleSet | None = None) -> DataFrame:
+    """Keep rows of exactly this allocation; 'All', empty or None keeps every row.
+
+    With the ``rules`` that labelled the ledger, the allocation is looked up as a
+    list of categories, so a ledger planned from raw lines tests each keyword once.
+    """
     if _no_filter(allocation):
         return ledger
+    if rules is not None:
+        mapped = dict(reversed(rules.allocations))
+        inside = [c for c, a in mapped.items() if a == allocation]
+        outside = [c for c, a in mapped.items() if a != allocation]
+        category = F.col("category")
+        return ledger.where(~category.isin(outside) if allocation == OTHER_ALLOCATION else category.isin(inside))
     return ledger.where(F.col("allocation") == F.lit(allocation))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators.filters import spending_only
@@ -31,19 +31,7 @@ def merchant_profile(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The sample is the description of the smallest txn_seq among the
     merchant's rows with a description; null when all are null.
     """
-    agg = spending_only(ledger).groupBy(*by, "merchant").agg(
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("debit").alias("total_amount"),
-        sample_first("description").alias("sample_description"),
-    )
-    return agg.select(
-        *by,
-        "merchant",
-        "frequency",
-        (F.col("total_amount").cast("double") / F.col("frequency")).alias("avg_amount"),
-        "total_amount",
-        "sample_description",
-    )
+    return with_average(spending_only(ledger).groupBy(*by, "merchant").agg(*profile_measures()), by)
 
 
 def recurring_filter(profile: DataFrame, min_count: int = MIN_COUNT, max_avg=MAX_AVG) -> DataFrame:
@@ -55,6 +43,21 @@ def recurring_filter(profile: DataFrame, min_count: int = MIN_COUNT, max_avg=MAX
     return profile.where((F.col("frequency") >= min_count) & (F.col("total_amount") <= limit))
 
 
+def profile_measures() -> list[Column]:
+    """The aggregates of a merchant profile, over spending rows."""
+    return [
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("debit").alias("total_amount"),
+        sample_first("description").alias("sample_description"),
+    ]
+
+
+def with_average(measured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A merchant profile from its aggregates."""
+    average = (F.col("total_amount").cast("double") / F.col("frequency")).alias("avg_amount")
+    return measured.select(*by, "merchant", "frequency", average, "total_amount", "sample_description")
+
+
 def recurring_charges(
     ledger: DataFrame, by: Sequence[str] = (), min_count: int = MIN_COUNT, max_avg=MAX_AVG
 ) -> DataFrame:
@@ -70,10 +73,17 @@ def potential_savings(
 
     With ``by``, every group of the ledger has a row.
     """
-    rec = recurring_charges(ledger, by, min_count, max_avg)
+    return savings_of(merchant_profile(ledger, by), ledger, by, min_count, max_avg)
+
+
+def savings_of(
+    profile: DataFrame, groups: DataFrame, by: Sequence[str] = (), min_count: int = MIN_COUNT, max_avg=MAX_AVG
+) -> DataFrame:
+    """As :func:`potential_savings`, from merchant profiles and rows that name every group."""
+    rec = recurring_filter(profile, min_count, max_avg)
     zero = F.lit(0).cast("decimal(28,2)")
     if by:
-        rows = ledger.select(*by, zero.alias("total_amount")).unionByName(rec.select(*by, "total_amount"))
+        rows = groups.select(*by, zero.alias("total_amount")).unionByName(rec.select(*by, "total_amount"))
         return rows.groupBy(*by).agg(F.sum("total_amount").cast("decimal(28,2)").alias("potential_savings"))
     return rec.agg(F.coalesce(F.sum("total_amount"), zero).cast("decimal(28,2)").alias("potential_savings"))
 
@@ -91,7 +101,12 @@ def top_recurring(
     savings).  The recurring list is already aggregated per merchant, so the
     ranking window runs over merchants, not ledger rows.
     """
-    rec = recurring_filter(merchant_profile(ledger, by), min_count, max_avg)
+    return top_of(merchant_profile(ledger, by), by, k, min_count, max_avg)
+
+
+def top_of(profile: DataFrame, by: Sequence[str] = (), k: int = TOP_K, min_count: int = MIN_COUNT, max_avg=MAX_AVG) -> DataFrame:
+    """As :func:`top_recurring`, from merchant profiles."""
+    rec = recurring_filter(profile, min_count, max_avg)
     if not by:
         # Top-k per map task, then a merge of at most k rows per task.
         rec = rec.orderBy(F.desc("total_amount"), "merchant").limit(k)

@@ -194,7 +194,7 @@ def filter_category(spark, root, category="Dining"):
 
 
 def filter_allocation(spark, root, allocation="needs"):
-    return flt.filter_allocation(ledger_of(spark, root), allocation)
+    return flt.filter_allocation(ledger_of(spark, root), allocation, rules_of(spark, root))
 
 
 def search_descriptions(spark, root, pattern="coffee|caf[eé]"):
@@ -327,15 +327,21 @@ def forecast_monthly_spending(spark, root, first=date(2024, 7, 1), coming=date(2
 
 # Ranking --------------------------------------------------------------------------
 
+def _top_with_merchants(spark, root, by=()):
+    """The largest transactions; merchants are only worked out for these."""
+    top = ranking.top_transactions(ledger_of(spark, root).drop("merchant"), by=by)
+    return led.normalize_merchants(top, rules_of(spark, root))
+
+
 def top_transactions(spark, root):
-    return ranking.top_transactions(ledger_of(spark, root)).select(
+    return _top_with_merchants(spark, root).select(
         "rank", "txn_seq", "account_key", "txn_ts", "description", "merchant", "category",
         "allocation", "debit",
     )
 
 
 def top_transactions_by_account(spark, root):
-    return ranking.top_transactions(ledger_of(spark, root), by=ACCOUNT).select(
+    return _top_with_merchants(spark, root, ACCOUNT).select(
         "account_key", "rank", "txn_seq", "txn_ts", "description", "merchant", "category", "debit"
     )
 

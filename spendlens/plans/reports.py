@@ -1,8 +1,8 @@
 """Report jobs: the period spending report and the top-transactions table.
 
-The spending report filters the ledger once, checkpoints that filtered ledger,
-and feeds all eight results from it, so the scan and the labelling work run
-once however many results are read.
+The spending report filters the ledger once and checkpoints what it keeps.  One
+pass over that, with grouping sets, gives daily totals and merchant profiles; all
+results but the ranking, which lists rows, are worked out from these.
 """
 
 from __future__ import annotations
@@ -17,16 +17,13 @@ from spendlens.operators.filters import (
     filter_allocation,
     filter_category,
     filter_period,
+    is_spending,
     search_descriptions,
 )
 from spendlens.operators.ranking import debit_rank, top_transactions
-from spendlens.operators.recurring import potential_savings, top_recurring
-from spendlens.operators.summaries import (
-    cash_flow_metrics,
-    category_share,
-    category_spending,
-    daily_spending,
-)
+from spendlens.operators.recurring import savings_of, top_of, with_average
+from spendlens.operators.summaries import SUM_TYPE, category_share, category_spending, daily_spending
+from spendlens.operators.totals import COUNTS, SUMS, as_spending_rows, cash_flow_of_totals, total_measures
 from spendlens.rules import RuleSet
 from spendlens.workspace import stable_checkpoint
 
@@ -54,11 +51,39 @@ def stack_result(df: DataFrame, section: str, item, by: Sequence[str] = ()) -> D
     return prepared.unpivot([*by, "section", "item"], measures, "measure", "value")
 
 
-def filter_ledger(ledger: DataFrame, start=None, end=None, category=None, allocation=None) -> DataFrame:
+def filter_ledger(
+    ledger: DataFrame, start=None, end=None, category=None, allocation=None, rules: RuleSet | None = None
+) -> DataFrame:
     """The report's filtered ledger: period, then category, then allocation."""
     out = filter_period(ledger, start, end)
     out = filter_category(out, category)
-    return filter_allocation(out, allocation)
+    return filter_allocation(out, allocation, rules)
+
+
+def report_totals(filtered: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Daily totals per category, and merchant profiles, from one pass over the rows.
+
+    Both are stored: they have a row per day and category, and per merchant.
+    """
+    spend = is_spending()
+    merchants = [m.alias(name) for m, name in (
+        (F.count_if(spend), "frequency"),
+        (F.sum(F.when(spend, F.col("debit"))), "total_amount"),
+        (F.min(F.when(spend & F.col("description").isNotNull(), F.struct("txn_seq", "description")))["description"], "sample_description"),
+    )]
+    days, names = ["day", "category", "allocation"], ["merchant"]
+    sets = [[*by, *days], [*by, *names]]
+    rows = filtered.withColumn("day", F.to_date("txn_ts"))
+    both = rows.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in [*by, *days, *names]])
+    stored = stable_checkpoint(both.agg(F.grouping("merchant").alias("_daily"), *total_measures(), *merchants))
+    profile = stored.where("_daily = 0 AND frequency > 0")
+    return stored.where("_daily = 1").select(*by, *days, *COUNTS, *SUMS), with_average(profile, by)
+
+
+def _plain_sums(df: DataFrame) -> DataFrame:
+    """Sums of sums in the type of plain sums."""
+    wide = [name for name, kind in df.dtypes if kind == "decimal(38,2)"]
+    return df.withColumns({name: F.col(name).cast(SUM_TYPE) for name in wide}) if wide else df
 
 
 def spending_report(
@@ -78,18 +103,21 @@ def spending_report(
     item, measure, value, with ``by`` keys first).  Income and every
     percentage use the filtered ledger.
     """
-    filtered = stable_checkpoint(filter_ledger(ledger, start, end, category, allocation))
+    filtered = stable_checkpoint(filter_ledger(ledger, start, end, category, allocation, rules))
+    totals, profile = report_totals(filtered, by)
+    spending = as_spending_rows(totals)
     results = {
-        "budget_variance": budget_variance(filtered, rules, by),
-        "cash_flow_metrics": cash_flow_metrics(filtered, by),
-        "potential_savings": potential_savings(filtered, by),
-        "daily_spending": daily_spending(filtered, by),
-        "category_spending": category_spending(filtered, by),
-        "budget_vs_actual": budget_vs_actual(filtered, rules, by).drop("total_spending"),
-        "category_share": category_share(filtered, by),
-        "top_recurring": top_recurring(filtered, by),
+        "budget_variance": budget_variance(spending, rules, by),
+        "cash_flow_metrics": cash_flow_of_totals(totals, by),
+        "potential_savings": savings_of(profile, totals, by),
+        "daily_spending": daily_spending(spending, by),
+        "category_spending": category_spending(spending, by),
+        "budget_vs_actual": budget_vs_actual(spending, rules, by).drop("total_spending"),
+        "category_share": category_share(spending, by),
+        "top_recurring": top_of(profile, by),
         "debit_rank": debit_rank(filtered, by),
     }
+    results = {name: _plain_sums(df) for name, df in results.items()}
     items = {
         "budget_variance": F.col("allocation"),
         "cash_flow_metrics": None,

@@ -5,20 +5,19 @@ read landed lines of both layouts, label them with the same expressions as
 the batch ledger build, and keep stored tables current per micro-batch:
 
 * :func:`start_ledger_stream` appends ledger rows and rejected lines.
-* :func:`start_account_partials_stream` appends per-batch partial
-  aggregates (sums, counts, earliest described line) per account key; the
-  current result is the merge of all partials.
-
-Partial aggregates make late data free: a correction landing months after
-its transaction day adds one more partial for that day, and no state store
-or watermark has to hold every (account, day) forever.  Restarts resume
-from the checkpoint, and the batch log keeps a re-run batch from counting
-twice.
+* :func:`start_result_stream` keeps a result, such as daily spending per
+  account, in a stored table with one row per key.
+
+Each batch is summed up and added to the stored sums, which makes late data free:
+a correction landing months after its transaction day changes that day's sum, and
+no state store or watermark has to hold every (account, day) forever.  Restarts
+resume from the checkpoint, and a re-run batch counts once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlens.operators.filters import is_spending
 from spendlens.operators.landing import redact_columns
 from spendlens.operators.ledger import build_ledger, rejected_lines
-from spendlens.operators.recurring import recurring_filter
+from spendlens.operators.recurring import recurring_filter, with_average
+from spendlens.operators.totals import cash_flow_of_totals, daily_totals, merge_totals, total_measures
 from spendlens.rules import RuleSet
 from spendlens.sources.statements import unify_statement_layouts
+from spendlens.sources.stored import current_note, current_run, publish
 from spendlens.streaming.batch_log import ATTEMPT, append_batch, read_batches
+from spendlens.workspace import new_run_folder
 
 SUM_TYPE = "decimal(28,2)"
 
@@ -91,105 +93,101 @@ def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table).drop(ATTEMPT)
 
 
-# Per-account partial aggregates ------------------------------------------------
+# Results kept current ----------------------------------------------------------
 
-def daily_partials(ledger: DataFrame) -> DataFrame:
-    """Partial daily spending per account for one batch."""
-    return (
-        ledger.where(is_spending())
-        .groupBy("account_key", F.to_date("txn_ts").alias("day"))
-        .agg(F.sum("debit").alias("total_spending"))
-    )
+def _added_up(parts: DataFrame, keys: Sequence[str], least: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the smallest of each column in ``least``, the sum of every other."""
+    kinds = dict(parts.dtypes)
+    sums = [F.sum(c).cast(kinds[c]).alias(c) for c in parts.columns if c not in (*keys, *least)]
+    return parts.groupBy(*keys).agg(*sums, *[F.min(c).alias(c) for c in least])
 
 
-def merge_daily(partials: DataFrame) -> DataFrame:
-    """Current daily spending per account from all partials."""
-    return partials.groupBy("account_key", "day").agg(
-        F.sum("total_spending").cast(SUM_TYPE).alias("total_spending")
-    )
+class KeptResult(NamedTuple):
+    """A result that each micro-batch brings up to date.
 
+    ``measure`` sums a batch's ledger rows up, ``merge`` joins such sums into one row
+    per key, and ``finish`` turns them into the result.
+    """
 
-def cash_flow_partials(ledger: DataFrame) -> DataFrame:
-    """Partial cash-flow sums and counts per account for one batch."""
-    spend = is_spending()
-    return ledger.groupBy("account_key").agg(
-        F.sum(F.when(spend, F.col("debit"))).alias("spend_sum"),
-        F.sum(F.when(F.col("txn_type") == "Credit", F.col("credit"))).alias("income_sum"),
-        F.sum("debit").alias("debit_sum"),
-        F.count_if(spend).alias("spend_count"),
-    )
+    measure: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
 
 
-def merge_cash_flow(partials: DataFrame) -> DataFrame:
-    """Current cash-flow numbers per account from all partials."""
-    zero = F.lit(0).cast(SUM_TYPE)
-    agg = partials.groupBy("account_key").agg(
-        F.coalesce(F.sum("spend_sum"), zero).cast(SUM_TYPE).alias("total_spending"),
-        F.coalesce(F.sum("income_sum"), zero).cast(SUM_TYPE).alias("total_income"),
-        F.coalesce(F.sum("debit_sum"), zero).cast(SUM_TYPE).alias("_debits"),
-        F.sum("spend_count").cast("bigint").alias("spending_count"),
-    )
-    return agg.select(
-        "account_key",
-        "total_spending",
-        "total_income",
-        (F.col("total_income") - F.col("_debits")).alias("net_cash_flow"),
-        F.coalesce(
-            F.try_divide(F.col("total_spending").cast("double"), F.col("spending_count")), F.lit(0.0)
-        ).alias("avg_spending"),
-        "spending_count",
-    )
+def _daily(ledger: DataFrame) -> DataFrame:
+    spending = ledger.where(is_spending()).groupBy("account_key", F.to_date("txn_ts").alias("day"))
+    return spending.agg(F.sum("debit").cast(SUM_TYPE).alias("total_spending"))
 
 
-def merchant_partials(ledger: DataFrame) -> DataFrame:
-    """Partial merchant profile per account for one batch."""
-    d = F.col("description")
-    return (
-        ledger.where(is_spending())
-        .groupBy("account_key", "merchant")
-        .agg(
-            F.count(F.lit(1)).alias("frequency"),
-            F.sum("debit").alias("total_amount"),
-            F.min(F.when(d.isNotNull(), F.struct(F.col("txn_seq"), d.alias("description")))).alias("_sample"),
-        )
+def _recurring_profile(ledger: DataFrame) -> DataFrame:
+    sample = F.struct("txn_seq", "description")
+    return ledger.where(is_spending()).groupBy("account_key", "merchant").agg(
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("debit").cast(SUM_TYPE).alias("total_amount"),
+        F.min(F.when(F.col("description").isNotNull(), sample)).alias("sample"),
     )
 
 
-def merge_recurring(partials: DataFrame, min_count: int = 3, max_avg=50) -> DataFrame:
-    """Current small recurring charges per account from all partials."""
-    agg = partials.groupBy("account_key", "merchant").agg(
-        F.sum("frequency").cast("bigint").alias("frequency"),
-        F.sum("total_amount").cast(SUM_TYPE).alias("total_amount"),
-        F.min("_sample").alias("_sample"),
-    )
-    profile = agg.select(
-        "account_key", "merchant", "frequency",
-        (F.col("total_amount").cast("double") / F.col("frequency")).alias("avg_amount"),
-        "total_amount",
-        F.col("_sample.description").alias("sample_description"),
-    )
-    return recurring_filter(profile, min_count, max_avg)
+def _recurring(profile: DataFrame) -> DataFrame:
+    told = profile.withColumn("sample_description", F.col("sample.description"))
+    return recurring_filter(with_average(told, ["account_key"]))
 
 
-def start_account_partials_stream(
-    unified: DataFrame,
-    rules: RuleSet,
-    partials: Callable[[DataFrame], DataFrame],
-    table: str,
-    checkpoint: str,
-    available_now: bool = True,
+#: Spending per account and day.
+DAILY_SPENDING = KeptResult(_daily, lambda parts: _added_up(parts, ["account_key", "day"]), lambda sums: sums)
+#: Headline numbers per account.
+CASH_FLOW = KeptResult(
+    lambda ledger: ledger.groupBy("account_key").agg(*total_measures()),
+    lambda parts: merge_totals(parts, ["account_key"]),
+    lambda sums: cash_flow_of_totals(sums, ["account_key"]),
+)
+#: Small recurring charges per account.
+RECURRING_CHARGES = KeptResult(
+    _recurring_profile, lambda parts: _added_up(parts, ["account_key", "merchant"], ["sample"]), _recurring
+)
+#: The totals that reports over whole days read.
+DAILY_TOTALS = KeptResult(daily_totals, merge_totals, lambda sums: sums)
+
+
+def update_result(ledger: DataFrame, kept: KeptResult, place: str, batch: str) -> None:
+    """Bring the tables stored at ``place`` up to date with the ledger rows of one batch.
+
+    The sums and the result are replaced as a whole, one after the other.  The sums
+    remember which ``batch`` came last, so one that runs again after a stop counts once.
+    """
+    spark, sums = ledger.sparkSession, f"{place.rstrip('/')}/sums"
+    last = current_note(spark, sums)
+    if last != batch:
+        parts = kept.measure(ledger)
+        if last is not None:
+            parts = parts.unionByName(spark.read.parquet(current_run(spark, sums)))
+        run = new_run_folder(sums)
+        kept.merge(parts).write.parquet(run)
+        publish(spark, sums, run, batch)
+    run = new_run_folder(f"{place.rstrip('/')}/result")
+    kept.finish(spark.read.parquet(current_run(spark, sums))).write.parquet(run)
+    publish(spark, f"{place.rstrip('/')}/result", run)
+
+
+def start_result_stream(
+    unified: DataFrame, rules: RuleSet, kept: KeptResult, place: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append ``partials(ledger of the batch)`` to ``table`` once per micro-batch."""
+    """Keep ``kept`` current at ``place`` as files land; read it with :func:`read_result`.
+
+    Every micro-batch writes the result anew, so let one take in many files.  Only
+    one stream may write to a place.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(partials(build_ledger(batch, rules)), table, batch_id)
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        update_result(build_ledger(batch, rules), kept, place, f"{stream}/{batch_id}")
 
     return _start(unified, handle, checkpoint, available_now)
 
 
-def read_partials(spark: SparkSession, table: str) -> DataFrame:
-    """All stored partials, each micro-batch counted once."""
-    return read_batches(spark, table).drop(ATTEMPT)
+def read_result(spark: SparkSession, place: str) -> DataFrame:
+    """The current result stored at ``place``."""
+    return spark.read.parquet(current_run(spark, f"{place.rstrip('/')}/result"))
 
 
 # Sanitized files as they land ---------------------------------------------------
@@ -235,3 +233,14 @@ def current_ledger(spark: SparkSession, table: str) -> DataFrame:
     rows = read_batches(spark, table)
     newest = rows.groupBy("txn_seq").agg(F.max(ATTEMPT).alias(ATTEMPT))
     return rows.join(newest, ["txn_seq", ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
+def compact_ledger(spark: SparkSession, table: str, place: str) -> DataFrame:
+    """Store the merged ledger with one row per txn_seq in place of what ``place`` held, and read it back.
+
+    Run it now and then, so that reports needn't sort out versions.
+    """
+    run = new_run_folder(place)
+    current_ledger(spark, table).write.parquet(run)
+    publish(spark, place, run)
+    return spark.read.parquet(run)
