@@ -133,15 +133,15 @@ def alike(a: list[str], b: list[str], similarity: float = SIMILARITY) -> bool:
 def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.DataFrame:
     """Edges ``a, b`` between components that join all alike texts of one bucket, or of two blocks of it.
 
-    ``bucket`` has key, row, col, block, node, component, keys and text.  Texts
-    of one component are joined already.  A pair that shares several buckets is
+    ``bucket`` has key, row, col, block, own, node, component, keys and text.  Texts
+    of one component are joined already, and two that are not its own meet elsewhere.  A pair that shares several buckets is
     compared in the one of the smallest key.
 
     Word counts refute most pairs: dealing words over few counters can only
     make texts more similar.  The rest are aligned, the most similar first, so
     that a text which many resemble joins them before they meet each other.
     """
-    component, block = bucket["component"].to_numpy(), bucket["block"].to_numpy()
+    component, block, own = (bucket[c].to_numpy() for c in ("component", "block", "own"))
     key, one_block = bucket["key"].iat[0], bucket["row"].iat[0] == bucket["col"].iat[0]
     keys = [frozenset(k.tolist()) for k in bucket["keys"]]
     _, group = np.unique(component, return_inverse=True)
@@ -157,7 +157,7 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
         j = np.arange(i + 1, len(component))
         longer = np.maximum(lengths[i], lengths[j])
         limit = np.floor((1 - similarity) * longer + 1e-9)
-        j = j[(group[j] != group[i]) & (one_block | (block[j] != block[i])) & (np.abs(lengths[j] - lengths[i]) <= limit)]
+        j = j[(own[i] | own[j]) & (group[j] != group[i]) & (one_block | (block[j] != block[i])) & (np.abs(lengths[j] - lengths[i]) <= limit)]
         apart = np.abs(counts[j] - counts[i]).sum(axis=1)
         # The longer text has at least so many words that the other lacks.
         lacking = (apart + np.abs(lengths[j] - lengths[i])) / 2
@@ -229,21 +229,21 @@ def group_near_duplicates(
         both = settle(pairs.distinct()).join(left, "node").join(right, "leader")
         return both.select("a", "b", "one", "other").mapInPandas(confirm, "a long, b long")
 
-    def undecided(links: DataFrame) -> DataFrame:
-        """Members of buckets that ``links`` do not join; buckets of two are decided by their first comparison."""
-        placed = shared.where("n > 2").join(_joined(links), "node", "left")
+    def undecided(groups: DataFrame) -> DataFrame:
+        """Members of buckets that hold several groups; buckets of two are decided by their first comparison."""
+        placed = shared.where("n > 2").join(groups, "node", "left")
         placed = placed.select("key", "node", "n", F.coalesce("component", "node").alias("component"))
         several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         return settle(placed.join(several.select("key"), "key"))
 
     first = shared.where("node <> leader").select("node", "leader", F.col("node").alias("a"), F.col("leader").alias("b"))
     links = settle(confirmed(first))
-    for compared in (_with_best_known(confirmed), _with_each_other(texts, nodes, similarity)):
-        members = undecided(links)
-        if members.isEmpty():
-            break
-        links = settle(links.union(compared(members)))
-    groups = connected_components(links)
+    links = links.union(_with_best_known(confirmed, undecided(_joined(links))))
+    groups = settle(connected_components(links))
+    # Texts go to every bucket they share here, so only those in different components may.
+    members = undecided(groups)
+    if not members.isEmpty():
+        groups = _merged(groups, _with_each_other(texts, nodes, similarity, members))
 
     placed = settle(
         nodes.join(groups, nodes["row_key"] == groups["node"], "left").select(
@@ -271,40 +271,47 @@ def _joined(links: DataFrame) -> DataFrame:
     return nearest.join(next_, "to").select("node", "component")
 
 
-def _with_best_known(confirmed: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    """Links of bucket members to the one of their bucket that shares buckets with most others."""
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after ``links`` between components; a node not in it is its own component."""
+    moves = settle(connected_components(links).toDF("old", "new"))
+    moved = groups.join(moves, groups["component"] == moves["old"], "left")
+    alone = moves.join(groups, moves["old"] == groups["node"], "left_anti")
+    return settle(moved.select("node", F.coalesce("new", "component").alias("component")).union(alone))
 
-    def compared(members: DataFrame) -> DataFrame:
-        known = members.groupBy("node").agg(F.sum("n").alias("known"))
-        best = members.join(known, "node").groupBy("key").agg(F.max(F.struct("known", "node", "component")).alias("best"))
-        pairs = members.join(best, "key").where("component <> best.component")
-        ends = [F.col("component").alias("a"), F.col("best.component").alias("b")]
-        return confirmed(pairs.select("node", F.col("best.node").alias("leader"), *ends))
 
-    return compared
+def _with_best_known(confirmed: Callable[[DataFrame], DataFrame], members: DataFrame) -> DataFrame:
+    """Links of bucket members to the one of their bucket that shares buckets with most others."""
+    known = members.groupBy("node").agg(F.sum("n").alias("known"))
+    best = members.join(known, "node").groupBy("key").agg(F.max(F.struct("known", "node", "component")).alias("best"))
+    pairs = members.join(best, "key").where("component <> best.component")
+    ends = [F.col("component").alias("a"), F.col("best.component").alias("b")]
+    return confirmed(pairs.select("node", F.col("best.node").alias("leader"), *ends))
 
 
-def _with_each_other(texts: DataFrame, nodes: DataFrame, similarity: float) -> Callable[[DataFrame], DataFrame]:
+def _with_each_other(texts: DataFrame, nodes: DataFrame, similarity: float, members: DataFrame) -> DataFrame:
     """Links between all bucket members, each block of a large bucket meeting every other."""
-
-    def compared(members: DataFrame) -> DataFrame:
-        told = texts.join(members.select(F.col("node").alias("row_key")).distinct(), "row_key").dropDuplicates(["row_key"])
-        told = settle(told.join(nodes.select("row_key", "keys", "n_words"), "row_key").withColumnRenamed("row_key", "node"))
-        sizes = members.join(told.select("node", "n_words"), "node").groupBy("key").agg(
-            F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_words") / BLOCK_WORDS)).alias("blocks")
-        )
-        dealt = members.join(settle(sizes), "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        placed = met.select(
-            "key", F.least("block", "met").alias("row"), F.greatest("block", "met").alias("col"), "block", "node", "component"
-        )
-        return (
-            placed.join(told, "node")
-            .groupBy("key", "row", "col")
-            .applyInPandas(lambda bucket: link_members(bucket, similarity), "a long, b long")
-        )
-
-    return compared
+    told = texts.join(members.select(F.col("node").alias("row_key")).distinct(), "row_key").dropDuplicates(["row_key"])
+    told = settle(told.join(nodes.select("row_key", "keys", "n_words"), "row_key").withColumnRenamed("row_key", "node"))
+
+    def blocks_of(rows: DataFrame, *keys: str) -> DataFrame:
+        most = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_words") / BLOCK_WORDS)
+        return settle(rows.groupBy(*keys).agg(F.ceil(most).alias("blocks")))
+
+    # Alike texts differ little in length: in a large bucket a text meets those of its own band and the next.
+    sized = members.join(told.select("node", "n_words"), "node")
+    sized = sized.join(blocks_of(sized, "key"), "key")
+    band = F.floor(F.log("n_words") / float(np.log(1.01 / similarity)))
+    bands = F.when(F.col("blocks") > 1, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    banded = sized.select("key", "node", "component", "n_words", F.posexplode(bands).alias("up", "band")).withColumn("own", F.col("up") == 0)
+    dealt = banded.join(blocks_of(banded, "key", "band"), ["key", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    row, col = F.least("block", "met").alias("row"), F.greatest("block", "met").alias("col")
+    return (
+        met.select("key", "band", row, col, "block", "own", "node", "component")
+        .join(told, "node")
+        .groupBy("key", "band", "row", "col")
+        .applyInPandas(lambda bucket: link_members(bucket, similarity), "a long, b long")
+    )
 
 
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
