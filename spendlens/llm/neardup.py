@@ -24,7 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.components import connected_components
@@ -211,9 +211,11 @@ def group_near_duplicates(
         .agg(F.min(F.struct("row_key", "keys", "n_words")).alias("first"), F.min(F.struct("doc_id", "row_key")).alias("stands"))
         .select("content", "first.*", "stands")
     )
-    buckets = nodes.select(F.col("row_key").alias("node"), F.explode("keys").alias("key"))
+    buckets = nodes.select(F.col("row_key").alias("node"), "n_words", F.explode("keys").alias("key"))
     leaders = settle(
-        buckets.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        buckets.groupBy("key")
+        .agg(F.min(F.struct("node", "n_words")).alias("leader"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
     )
     shared = settle(buckets.join(leaders, "key"))
     texts = rows.select("row_key", "text")
@@ -232,13 +234,15 @@ def group_near_duplicates(
     def undecided(groups: DataFrame) -> DataFrame:
         """Members of buckets that hold several groups; buckets of two are decided by their first comparison."""
         placed = shared.where("n > 2").join(groups, "node", "left")
-        placed = placed.select("key", "node", "n", F.coalesce("component", "node").alias("component"))
+        placed = placed.select("key", "node", "n_words", "n", F.coalesce("component", "node").alias("component"))
         several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         return settle(placed.join(several.select("key"), "key"))
 
-    first = shared.where("node <> leader").select("node", "leader", F.col("node").alias("a"), F.col("leader").alias("b"))
+    leader = F.col("leader.node")
+    first = shared.where((F.col("node") != leader) & _near_in_length("leader.n_words", similarity))
+    first = first.select("node", leader.alias("leader"), F.col("node").alias("a"), leader.alias("b"))
     links = settle(confirmed(first))
-    links = links.union(_with_best_known(confirmed, undecided(_joined(links))))
+    links = links.union(_with_best_known(confirmed, similarity, undecided(_joined(links))))
     groups = settle(connected_components(links))
     # Texts go to every bucket they share here, so only those in different components may.
     members = undecided(groups)
@@ -279,11 +283,17 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return settle(moved.select("node", F.coalesce("new", "component").alias("component")).union(alone))
 
 
-def _with_best_known(confirmed: Callable[[DataFrame], DataFrame], members: DataFrame) -> DataFrame:
+def _near_in_length(other: str, similarity: float) -> Column:
+    """Whether ``n_words`` and ``other`` are so close that the texts can be alike; no text is needed to tell."""
+    longer, shorter = F.greatest("n_words", other), F.least("n_words", other)
+    return longer - shorter <= longer * (1 - similarity) + 1e-6
+
+
+def _with_best_known(confirmed: Callable[[DataFrame], DataFrame], similarity: float, members: DataFrame) -> DataFrame:
     """Links of bucket members to the one of their bucket that shares buckets with most others."""
     known = members.groupBy("node").agg(F.sum("n").alias("known"))
-    best = members.join(known, "node").groupBy("key").agg(F.max(F.struct("known", "node", "component")).alias("best"))
-    pairs = members.join(best, "key").where("component <> best.component")
+    best = members.join(known, "node").groupBy("key").agg(F.max(F.struct("known", "node", "component", "n_words")).alias("best"))
+    pairs = members.join(best, "key").where("component <> best.component").where(_near_in_length("best.n_words", similarity))
     ends = [F.col("component").alias("a"), F.col("best.component").alias("b")]
     return confirmed(pairs.select("node", F.col("best.node").alias("leader"), *ends))
 
@@ -291,15 +301,14 @@ def _with_best_known(confirmed: Callable[[DataFrame], DataFrame], members: DataF
 def _with_each_other(texts: DataFrame, nodes: DataFrame, similarity: float, members: DataFrame) -> DataFrame:
     """Links between all bucket members, each block of a large bucket meeting every other."""
     told = texts.join(members.select(F.col("node").alias("row_key")).distinct(), "row_key").dropDuplicates(["row_key"])
-    told = settle(told.join(nodes.select("row_key", "keys", "n_words"), "row_key").withColumnRenamed("row_key", "node"))
+    told = settle(told.join(nodes.select("row_key", "keys"), "row_key").withColumnRenamed("row_key", "node"))
 
     def blocks_of(rows: DataFrame, *keys: str) -> DataFrame:
         most = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_words") / BLOCK_WORDS)
         return settle(rows.groupBy(*keys).agg(F.ceil(most).alias("blocks")))
 
     # Alike texts differ little in length: in a large bucket a text meets those of its own band and the next.
-    sized = members.join(told.select("node", "n_words"), "node")
-    sized = sized.join(blocks_of(sized, "key"), "key")
+    sized = members.join(blocks_of(members, "key"), "key")
     band = F.floor(F.log("n_words") / float(np.log(1.01 / similarity)))
     bands = F.when(F.col("blocks") > 1, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
     banded = sized.select("key", "node", "component", "n_words", F.posexplode(bands).alias("up", "band")).withColumn("own", F.col("up") == 0)
