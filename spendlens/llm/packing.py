@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain, count, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -37,12 +38,14 @@ TURN = 256
 END = 1
 #: Words whose tokens a worker remembers.
 REMEMBERED = 1_000_000
-#: Texts whose words are held at a time.
-AT_ONCE = 256
+#: Characters of text whose words are held at a time.
+AT_ONCE = 4_000_000
 
 
-#: Letters only, of a range in which normal forms and lower case keep each letter one letter.
-_is_plain = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+").fullmatch
+#: Letters of a range in which normal forms and lower case keep each letter one letter, then perhaps signs.
+_is_plain = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([!-&(-/:-@\\[-`{-~]*)").fullmatch
+#: Python takes these for white space; tokenizers don't.
+_separators = re.compile("[\x1c-\x1f]").search
 
 
 @cache
@@ -50,48 +53,93 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+class _Tokens:
+    """Strings that get a number when they are first met, and the token ids of each."""
+
+    def __init__(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.begins, self.sizes = np.empty(0, "<u2"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def number(self, strings: Iterable[str], n: int) -> tuple[np.ndarray, list[str]]:
+        """Numbers of ``n`` strings, and which of these are new; ``add`` must follow for each new one, in order."""
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, strings), np.int64, n)
+        return found, list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray, begins: np.ndarray | None = None) -> None:
+        """Keep the ids of new strings, which lie on end unless ``begins`` says where."""
+        begins = np.cumsum(sizes) - sizes if begins is None else begins
+        self.begins = np.concatenate([self.begins, len(self.ids) + begins])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many strings on end, and where each string's end, after a leading 0."""
+        sizes = self.sizes[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(self.begins[numbers] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that never join words across white space.
 
     Ids are little-endian unsigned 16-bit numbers in bytes.  Tokens of words
-    seen before are remembered.
+    seen before are remembered, and so are those of their letters without the
+    signs that follow.
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.lowered = Tokenizer.from_file(path), Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 2**16:
             raise ValueError("the vocabulary needs more than 16 bits")
-        self.known: dict[str, bytes] = {}
         self.closes = np.zeros(2**16, bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        normal = self.tokenizer.normalizer
+        #: Whether letters are lower-cased and end with a token that closes a word.
+        self.parts_words = bool(self.closes.any() and normal and normal.normalize_str("\u00c0Z") == "\u00e0z")
+        self.lowered.normalizer = None
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.parts = _Tokens(), _Tokens()
+        self.parts.number([""], 1)
+        self.parts.add(np.empty(0, "<u2"), np.zeros(1, np.int64))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [code for i in range(0, len(texts), AT_ONCE) for code in self._encode(texts[i : i + AT_ONCE])]
+        blocks = groupby(zip(accumulate(map(len, texts)), texts), lambda pair: pair[0] // AT_ONCE)
+        return [code for _, block in blocks for code in self._encode([text for _, text in block])]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        words = [split_words(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = set().union(*words).difference(known)
-        # A full stop or comma after a plain letter is a token of its own.
-        parted = {w for w in new if w[-1] in ".," and w[-2:-1].isalpha() and w[-2] < "\u0130"}
-        stems = list({w[:-1] if w in parted else w for w in new}.union(".,").difference(known))
-        plain = [w for w in stems if _is_plain(w)] if self.closes.any() else []
-        known.update(zip(plain, self._encode_plain(plain)))
-        other = list(set(stems).difference(plain))
-        codes = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        known.update((word, np.array(code.ids, "<u2").tobytes()) for word, code in zip(other, codes))
-        known.update((word, known[word[:-1]] + known[word[-1]]) for word in parted)
-        return [b"".join(map(known.__getitem__, w)) for w in words]
-
-    def _encode_plain(self, words: list[str]) -> list[bytes]:
-        """Ids of plain words, encoded as one text: the token that closes a word shows where each ends."""
-        (code,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-        ids = np.array(code.ids, "<u2")
-        ends = [0, *(2 * np.flatnonzero(self.closes[ids]) + 2).tolist()]
-        data = ids.tobytes()
-        return [data[i:j] for i, j in zip(ends, ends[1:])]
+        if len(self.words.numbers) > REMEMBERED:
+            self._forget()
+        words = [split_words(text) if _separators(text) else text.split() for text in texts]
+        lengths = [len(w) for w in words]
+        said, new = self.words.number(chain.from_iterable(words), sum(lengths))
+        if new:
+            self._learn(new)
+        ids, ends = self.words.of(said)
+        cuts = ends[np.cumsum([0, *lengths])].tolist()
+        return [ids[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the tokens of new words: plain ones by their parts, others each for itself."""
+        shapes = [_is_plain(word) if self.parts_words else None for word in words]
+        plain = np.array([shape is not None for shape in shapes])
+        halves = [half.lower() for shape in shapes if shape for half in shape.groups()]
+        said, new = self.parts.number(halves, len(halves))
+        if new:
+            # Encoded as one text, which is faster: the token that closes a part shows where it ends.
+            (code,) = self.lowered.encode_batch_fast([" ".join(new)], add_special_tokens=False)
+            ids = np.array(code.ids, "<u2")
+            self.parts.add(ids, np.diff(np.flatnonzero(self.closes[ids]) + 1, prepend=0))
+        joined, ends = self.parts.of(said)
+        other = [word for word, shape in zip(words, shapes) if shape is None]
+        codes = [code.ids for code in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        lengths = np.array([len(code) for code in codes], np.int64)
+        sizes, begins = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        sizes[plain], begins[plain] = np.diff(ends[::2]), ends[:-1:2]
+        sizes[~plain], begins[~plain] = lengths, len(joined) + np.cumsum(lengths) - lengths
+        self.words.add(np.concatenate([joined, np.fromiter(chain.from_iterable(codes), "<u2")]), sizes, begins)
 
 
 def turns_of(start: int, length: int, total: int) -> list[tuple[int, int]]:
