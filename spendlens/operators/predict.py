@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.labels import latest_category_labels
+from spendlens.workspace import stable_checkpoint
 
 NUM_FEATURES = 1 << 16
 HOLDOUT_MODULUS = 5
@@ -27,7 +28,7 @@ HOLDOUT_MODULUS = 5
 def _lines(ledger: DataFrame) -> DataFrame:
     """One row per txn_seq (copies of a line are identical) with its traits in ``words``."""
     spoken = F.filter(F.split(F.lower(F.coalesce("description", F.lit(""))), "[^\\p{L}]+"), lambda w: w != "")
-    pairs = F.zip_with("_spoken", F.slice("_spoken", 2, 1_000_000), lambda a, b: F.concat_ws("_", a, b))
+    pairs = F.zip_with("_spoken", F.slice("_spoken", F.lit(2), F.greatest(F.size("_spoken") - 1, F.lit(0))), lambda a, b: F.concat_ws("_", a, b))
     parts = F.flatten(
         F.transform("_spoken", lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.length(w) - 3, F.lit(1))), lambda i: F.concat(F.lit("~"), F.substr(w, i, F.lit(4)))))
     )
@@ -61,7 +62,8 @@ def predict_categories(ledger: DataFrame, labels: DataFrame) -> dict:
     agreement_pct) over the held-out labelled lines, "model": the fitted
     pipeline}``.
     """
-    lines = _lines(ledger)
+    # Fitting and predicting read the prepared lines several times.
+    lines = stable_checkpoint(_lines(ledger))
     latest = latest_category_labels(labels).select("txn_seq", F.col("category").alias("label_category"))
     labelled = lines.join(latest, "txn_seq", "inner")
     held = (F.col("txn_seq") % HOLDOUT_MODULUS) == 0

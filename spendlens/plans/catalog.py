@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import (
-    approx, budget, forecast, labels, landing, ranking, recurring, rule_review, schedule, summaries,
+    approx, budget, coverage, forecast, labels, landing, ranking, recurring, rule_review, schedule, summaries,
 )
 from spendlens.operators import filters as flt
 from spendlens.operators import ledger as led
 from spendlens.operators.rulesets import resolve_rule_sets
-from spendlens.operators.predict import predict_categories
 from spendlens.plans import jobs, reports
 from spendlens.rules import BASE, load_rule_set, load_rule_sets, read_rule_tables
 from spendlens.sources.csv import scan_raw_statements
@@ -123,6 +122,10 @@ def statement_file_audit(spark, root):
     return landing.statement_file_audit(unified, led.build_ledger(unified, rules_of(spark, root)))
 
 
+def statement_gaps(spark, root):
+    return coverage.statement_gaps(ledger_of(spark, root), read_table(spark, root, "accounts"))
+
+
 def redact_columns(spark, root):
     return landing.redact_columns(read_table(spark, root, "statement_lines"))
 
@@ -409,8 +412,8 @@ def rule_agreement_with_labels(spark, root):
 
 
 def predict_uncategorized(spark, root):
-    out = predict_categories(ledger_of(spark, root), read_table(spark, root, "category_labels"))
-    return out["predictions"]
+    labelled = read_table(spark, root, "category_labels")
+    return jobs.predict_categories_job(ledger_of(spark, root), labelled, workspace(spark, "predictions"))["predictions"]
 
 
 def approx_debit_quantiles(spark, root):
