@@ -37,6 +37,8 @@ OTHER_WORDS = r"(?i)\b(?:order|invoice|isbn|id|no|item|page|total|version|serial
 
 VOTERS = ("shape", "issuer", "words")
 TRAITS = ("digits", "parted", "spoken")
+#: Matches of a text that are placed together.
+CHUNK = 64
 
 
 def _digits(text: Column) -> Column:
@@ -60,17 +62,28 @@ def located(text: Column, pattern: str) -> Column:
     kind = "array<struct<start:int,end:int,text:string,gap:string>>"
 
     def place(pairs: Column) -> Column:
-        def step(done: Column, pair: Column) -> Column:
-            start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-            span = F.struct(
-                start.alias("start"),
-                (start + F.length(pair["text"])).alias("end"),
-                pair["text"].alias("text"),
-                pair["gap"].alias("gap"),
-            )
-            return F.concat(done, F.array(span)).cast(kind)
-
-        return F.aggregate(pairs, F.array().cast(kind), step)
+        """Each step copies what it adds to, so matches are placed in short chunks."""
+
+        def last_end(spans: Column) -> Column:
+            return F.try_element_at(spans, F.lit(-1))["end"]
+
+        def add_chunk(chunks: Column, number: Column) -> Column:
+            def step(done: Column, pair: Column) -> Column:
+                before = F.coalesce(last_end(done), last_end(F.try_element_at(chunks, F.lit(-1))), F.lit(0))
+                start = before + F.length(pair["gap"])
+                span = F.struct(
+                    start.alias("start"),
+                    (start + F.length(pair["text"])).alias("end"),
+                    pair["text"].alias("text"),
+                    pair["gap"].alias("gap"),
+                )
+                return F.concat(done, F.array(span)).cast(kind)
+
+            chunk = F.aggregate(F.slice(pairs, number * CHUNK + 1, F.lit(CHUNK)), F.array().cast(kind), step)
+            return F.concat(chunks, F.array(chunk)).cast(f"array<{kind}>")
+
+        numbers = F.sequence(F.lit(0), F.floor(F.size(pairs) / CHUNK).cast("int"))
+        return F.flatten(F.aggregate(numbers, F.array().cast(f"array<{kind}>"), add_chunk))
 
     pairs = bind(found, lambda m: F.zip_with(F.slice(gaps, 1, F.size(m)), m, lambda g, t: F.struct(g.alias("gap"), t.alias("text"))))
     return F.when(text.rlike(pattern), bind(pairs, place)).otherwise(F.array().cast(kind))
