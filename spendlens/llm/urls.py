@@ -119,7 +119,9 @@ def declared_links(pages: DataFrame) -> DataFrame:
     canonical = F.regexp_extract(html, r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*http-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     links = pages.select("url", F.explode(F.array(canonical, refresh)).alias("_to")).where("_to <> ''")
-    return links.select("url", resolved(F.col("url"), F.col("_to")).alias("target"))
+    # In html an ampersand, as between two query parameters, is written as an entity.
+    target = F.regexp_replace("_to", "(?i)&(?:amp|#38|#x26);", "&")
+    return links.select("url", resolved(F.col("url"), target).alias("target"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None) -> DataFrame:

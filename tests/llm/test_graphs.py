@@ -113,3 +113,9 @@ def test_allow_wins_among_aliases(spark):
     pages = spark.createDataFrame([(1, "http://m.org/1", None)], "page_id long, url string, html string")
     (row,) = urls.judge_urls(pages, RULES, spark.createDataFrame(links, "url string, target string")).collect()
     assert row.verdict == "allow"
+
+
+def test_link_targets_with_several_parameters(spark):
+    html = '<link rel="canonical" href="http://m.org/p?a=1&amp;b=2&#38;c=3">'
+    pages = spark.createDataFrame([("http://m.org/1", html)], "url string, html string")
+    assert [r.target for r in urls.declared_links(pages).collect()] == ["http://m.org/p?a=1&b=2&c=3"]
