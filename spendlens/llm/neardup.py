@@ -46,7 +46,9 @@ _AT_ONCE = 4_000_000
 BLOCK = 1024
 BLOCK_WORDS = 2_000_000
 #: Counters that a text's words are dealt over.
-COUNTERS = 1024
+COUNTERS = 4096
+#: Texts that are compared with all others of their bucket at a time.
+STRIP = 256
 
 
 def normal_words(text: str) -> list[str]:
@@ -54,6 +56,16 @@ def normal_words(text: str) -> list[str]:
     return _words(text.lower())
 
 
+def numbered(hashes: np.ndarray) -> np.ndarray:
+    """The hashes with equal ones told apart by their occurrence numbers."""
+    order = np.argsort(hashes, kind="stable")
+    at = np.arange(len(hashes))
+    again = np.concatenate([[False], hashes[order][1:] == hashes[order][:-1]])
+    occurrence = np.empty(len(hashes), np.uint64)
+    occurrence[order] = at - np.maximum.accumulate(np.where(again, 0, at))
+    return mixed(hashes + occurrence)
+
+
 def sketch_keys(hashes: np.ndarray) -> np.ndarray:
     """The keys of a text given by its words' hashes, those of each sketch together.
 
@@ -61,12 +73,8 @@ def sketch_keys(hashes: np.ndarray) -> np.ndarray:
     """
     runs = run_hashes(hashes, min(RUN, len(hashes)))
     n = len(runs)
-    order = np.argsort(runs, kind="stable")
     at = np.arange(n)
-    again = np.concatenate([[False], runs[order][1:] == runs[order][:-1]])
-    occurrence = np.empty(n, np.uint64)
-    occurrence[order] = at - np.maximum.accumulate(np.where(again, 0, at))
-    runs = mixed(runs + occurrence)
+    runs = numbered(runs)
     deep = min(KEPT, n)
     chosen = list(combinations(range(deep), min(2, deep)))
     keys = []
@@ -138,8 +146,11 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
     compared in the one of the smallest key.
 
     Word counts refute most pairs: dealing words over few counters can only
-    make texts more similar.  The rest are aligned, the most similar first, so
-    that a text which many resemble joins them before they meet each other.
+    make texts more similar.  The product of two texts' counters is never less
+    than the words they share, and one matrix product gives it for many pairs;
+    what it leaves is judged by the counters' differences.  The rest are
+    aligned, the most similar first, so that a text which many resemble joins
+    them before they meet each other.
     """
     component, block, own = (bucket[c].to_numpy() for c in ("component", "block", "own"))
     key, one_block = bucket["key"].iat[0], bucket["row"].iat[0] == bucket["col"].iat[0]
@@ -149,20 +160,26 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     words = [normal_words(text) for text in bucket["text"]]
     hashes = WordHashes()
-    counts = np.stack([np.bincount(hashes.of(w) % np.uint64(COUNTERS), minlength=COUNTERS) for w in words]).astype(np.int32)
+    dealt = (numbered(hashes.of(w)) % np.uint64(COUNTERS) for w in words)
+    counts = np.stack([np.bincount(d.astype(np.int64), minlength=COUNTERS) for d in dealt]).astype(np.float32)
     lengths = np.array([len(w) for w in words])
 
-    found = []
-    for i in range(len(component) - 1):
-        j = np.arange(i + 1, len(component))
+    found = [np.empty((3, 0), np.int64)]
+    for low in range(0, len(component), STRIP):
+        i, j = np.arange(low, min(low + STRIP, len(component)))[:, None], np.arange(low, len(component))
         longer = np.maximum(lengths[i], lengths[j])
         limit = np.floor((1 - similarity) * longer + 1e-9)
-        j = j[(own[i] | own[j]) & (group[j] != group[i]) & (one_block | (block[j] != block[i])) & (np.abs(lengths[j] - lengths[i]) <= limit)]
-        apart = np.abs(counts[j] - counts[i]).sum(axis=1)
-        # The longer text has at least so many words that the other lacks.
-        lacking = (apart + np.abs(lengths[j] - lengths[i])) / 2
-        near = lacking <= np.floor((1 - similarity) * np.maximum(lengths[i], lengths[j]) + 1e-9)
-        found.append(np.stack([apart[near], np.full(near.sum(), i), j[near]]))
+        may = (j > i) & (own[i] | own[j]) & (group[i] != group[j]) & (one_block | (block[i] != block[j]))
+        may &= np.abs(lengths[i] - lengths[j]) <= limit
+        # Large products are rounded.
+        may &= (counts[low : low + STRIP] @ counts[low:].T) * 1.001 >= longer - limit
+        for at in np.flatnonzero(may.any(axis=1)):
+            others = np.flatnonzero(may[at])
+            apart = np.abs(counts[low + others] - counts[low + at]).sum(axis=1, dtype=np.float64)
+            # The longer text has at least so many words that the other lacks.
+            lacking = (apart + np.abs(lengths[low + others] - lengths[low + at])) / 2
+            near = lacking <= limit[at, others]
+            found.append(np.stack([apart[near].astype(np.int64), np.full(near.sum(), low + at), low + others[near]]))
     _, left, right = (pairs := np.concatenate(found, axis=1))[:, np.argsort(pairs[0], kind="stable")]
     edges = []
     for i, j in zip(left.tolist(), right.tolist()):
