@@ -127,9 +127,11 @@ def alike(a: list[str], b: list[str], similarity: float = SIMILARITY) -> bool:
     """Whether at most 1 - ``similarity`` of the longer text's words differ in an alignment."""
     longer = max(len(a), len(b))
     limit = int((1 - similarity) * longer + 1e-9)
-    if longer - (Counter(a) & Counter(b)).total() > limit:
+    lacking = longer - (Counter(a) & Counter(b)).total()
+    if lacking > limit:
         return False
-    band = min(limit, 8)
+    # No alignment differs in fewer words than the texts lack.
+    band = min(limit, max(8, 2 * lacking))
     while True:
         if banded_distance(a, b, band) is not None:
             return True
@@ -138,7 +140,18 @@ def alike(a: list[str], b: list[str], similarity: float = SIMILARITY) -> bool:
         band = min(limit, band * 4)
 
 
-def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.DataFrame:
+def most_shared(counts: np.ndarray) -> np.ndarray:
+    """For every two rows, at least the sum of their columns' smaller counts; exactly that for counts up to three.
+
+    Two counts have their smaller one in common: one for each level that both
+    reach.  Above the second level their product stands in, which is no less.
+    """
+    levels = [np.minimum(counts, 1), np.clip(counts - 1, 0, 1), np.maximum(counts - 2, 0)]
+    # Large products are rounded.
+    return sum(level @ level.T for level in levels if level.any()) * np.float32(1.0001)
+
+
+def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY, hashes: WordHashes | None = None) -> pd.DataFrame:
     """Edges ``a, b`` between components that join all alike texts of one bucket, or of two blocks of it.
 
     ``bucket`` has key, row, col, block, own, node, component, keys and text.  Texts
@@ -146,11 +159,12 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
     compared in the one of the smallest key.
 
     Word counts refute most pairs: dealing words over few counters can only
-    make texts more similar.  The product of two texts' counters is never less
-    than the words they share, and one matrix product gives it for many pairs;
-    what it leaves is judged by the counters' differences.  The rest are
-    aligned, the most similar first, so that a text which many resemble joins
-    them before they meet each other.
+    make texts more similar.  The words that two texts have in common are
+    counted for all pairs at once, by matrix products.  The rest are aligned,
+    the most similar first, so that a text which many resemble joins them
+    before they meet each other.
+
+    ``hashes`` remembers words from one call to the next.
     """
     component, block, own = (bucket[c].to_numpy() for c in ("component", "block", "own"))
     key, one_block = bucket["key"].iat[0], bucket["row"].iat[0] == bucket["col"].iat[0]
@@ -159,27 +173,20 @@ def link_members(bucket: pd.DataFrame, similarity: float = SIMILARITY) -> pd.Dat
     if group.max() == 0:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     words = [normal_words(text) for text in bucket["text"]]
-    hashes = WordHashes()
+    hashes = WordHashes() if hashes is None else hashes
     dealt = (numbered(hashes.of(w)) % np.uint64(COUNTERS) for w in words)
-    counts = np.stack([np.bincount(d.astype(np.int64), minlength=COUNTERS) for d in dealt]).astype(np.float32)
+    shared = most_shared(np.stack([np.bincount(d.astype(np.int64), minlength=COUNTERS) for d in dealt]).astype(np.float32))
     lengths = np.array([len(w) for w in words])
 
-    found = [np.empty((3, 0), np.int64)]
+    found = []
     for low in range(0, len(component), STRIP):
-        i, j = np.arange(low, min(low + STRIP, len(component)))[:, None], np.arange(low, len(component))
+        i, j = np.arange(low, min(low + STRIP, len(component)))[:, None], np.arange(len(component))
         longer = np.maximum(lengths[i], lengths[j])
-        limit = np.floor((1 - similarity) * longer + 1e-9)
-        may = (j > i) & (own[i] | own[j]) & (group[i] != group[j]) & (one_block | (block[i] != block[j]))
-        may &= np.abs(lengths[i] - lengths[j]) <= limit
-        # Large products are rounded.
-        may &= (counts[low : low + STRIP] @ counts[low:].T) * 1.001 >= longer - limit
-        for at in np.flatnonzero(may.any(axis=1)):
-            others = np.flatnonzero(may[at])
-            apart = np.abs(counts[low + others] - counts[low + at]).sum(axis=1, dtype=np.float64)
-            # The longer text has at least so many words that the other lacks.
-            lacking = (apart + np.abs(lengths[low + others] - lengths[low + at])) / 2
-            near = lacking <= limit[at, others]
-            found.append(np.stack([apart[near].astype(np.int64), np.full(near.sum(), low + at), low + others[near]]))
+        lacking = longer - np.minimum(shared[low : low + STRIP], np.minimum(lengths[i], lengths[j]))
+        near = (j > i) & (own[i] | own[j]) & (group[i] != group[j]) & (one_block | (block[i] != block[j]))
+        near &= lacking <= np.floor((1 - similarity) * longer + 1e-9)
+        one, other = np.nonzero(near)
+        found.append(np.stack([lacking[near].astype(np.int64), low + one, other]))
     _, left, right = (pairs := np.concatenate(found, axis=1))[:, np.argsort(pairs[0], kind="stable")]
     edges = []
     for i, j in zip(left.tolist(), right.tolist()):
@@ -332,11 +339,12 @@ def _with_each_other(texts: DataFrame, nodes: DataFrame, similarity: float, memb
     dealt = banded.join(blocks_of(banded, "key", "band"), ["key", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     row, col = F.least("block", "met").alias("row"), F.greatest("block", "met").alias("col")
+    hashes = WordHashes()
     return (
         met.select("key", "band", row, col, "block", "own", "node", "component")
         .join(told, "node")
         .groupBy("key", "band", "row", "col")
-        .applyInPandas(lambda bucket: link_members(bucket, similarity), "a long, b long")
+        .applyInPandas(lambda bucket: link_members(bucket, similarity, hashes), "a long, b long")
     )
 
 
