@@ -175,6 +175,12 @@ def ledger_by_month(spark, root):
     return jobs.open_ledger(spark, place)
 
 
+def close_months(spark, root):
+    """Publish the closed months in a store of its own and report what changed after closing."""
+    place = new_run_folder(workspace(spark, "closed_months"))
+    return jobs.close_months_job(read_unified(spark, root), rules_of(spark, root), place)
+
+
 def apply_category_labels(spark, root):
     """The ledger corrected by the categories holders set by hand, stored and read back."""
     by_hand = read_table(spark, root, "category_labels")
