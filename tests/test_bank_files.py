@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.filters import filter_period
 from spendlens.operators.landing import redact_columns
 from spendlens.plans import jobs
-from spendlens.sources.csv import scan_raw_statements, scan_statements
+from spendlens.sources.csv import scan_bank_files, scan_raw_statements, scan_statements
 from spendlens.sources.stored import current_run, publish
 from tests.helpers import GOLDEN_LINES, TEST_RULES, unified
 
@@ -49,6 +49,23 @@ def test_ledger_from_bank_files(spark):
     assert [r.date_raw for r in out["rejected"].collect()] == ["pending"]
 
 
+def test_many_small_files_share_tasks(spark):
+    """Made-up files, the last one larger than a split."""
+    line, whole = '2024-01-02,"COSTCO, 1",3\n', spark.conf.get("spark.sql.files.maxPartitionBytes")
+    files = {f"{i}/jan.csv": "txn_date,description,debit\r\n" + line * 3 + " \n2024-01-02\n" for i in range(40)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = scan_bank_files(spark, _folder(files))
+        assert lines.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert lines.count() == 160
+        lines = scan_bank_files(spark, _folder({**files, "40/jan.csv": "debit,txn_date,description\n" + "3,2024-01-02,COSTCO\n" * 500}))
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert len({r.txn_seq for r in rows}) == len(rows) == 660
+    assert {(r.account_key == 40, r.description, r.debit) for r in rows} == {(True, "COSTCO", "3"), (False, "COSTCO, 1", "3"), (False, None, None)}
+
+
 def test_every_header_is_checked(spark):
     folder = _folder({**FILES, "3/bad.csv": "account_number,memo,debit\n99,x,1\n"})
     with pytest.raises(ValueError, match="txn_date.*description.*bad.csv"):
