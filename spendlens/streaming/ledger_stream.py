@@ -80,10 +80,9 @@ def start_ledger_stream(
     """Append each micro-batch's ledger rows and rejected lines to stored tables."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         append_batch(build_ledger(batch, rules), ledger_table, batch_id)
+        # Read again, but only the few columns needed: cheaper than keeping whole batches in memory.
         append_batch(rejected_lines(batch), rejected_table, batch_id)
-        batch.unpersist()
 
     return _start(unified, handle, checkpoint, available_now)
 
