@@ -14,7 +14,7 @@ places every turn.
 
 from __future__ import annotations
 
-import re
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -23,12 +23,13 @@ from itertools import accumulate, chain, count, groupby, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.llm.words import split_words
 from spendlens.llm.running import running_total
 from spendlens.llm.store import beside, settle
 
@@ -42,10 +43,10 @@ REMEMBERED = 1_000_000
 AT_ONCE = 4_000_000
 
 
-#: Letters of a range in which normal forms and lower case keep each letter one letter, then perhaps signs.
-_is_plain = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([!-&(-/:-@\\[-`{-~]*)").fullmatch
-#: Python takes these for white space; tokenizers don't.
-_separators = re.compile("[\x1c-\x1f]").search
+#: Letters of a range in which normal forms and lower case keep each letter one letter.
+LETTERS = "".join(c for c in map(chr, range(ord("A"), 0x130)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba")
+#: Signs that may follow the letters of a plain word.
+SIGNS = "".join(c for c in string.punctuation if c != "'")
 
 
 @cache
@@ -83,9 +84,9 @@ class _Tokens:
 class WordEncoder:
     """Token ids of texts, for tokenizers that never join words across white space.
 
-    Ids are little-endian unsigned 16-bit numbers in bytes.  Tokens of words
-    seen before are remembered, and so are those of their letters without the
-    signs that follow.
+    Ids are little-endian unsigned 16-bit numbers in bytes.  Most words are
+    letters, perhaps with signs behind them: the tokens of either part are
+    remembered, and so are those of whole words of another form.
     """
 
     def __init__(self, path: str) -> None:
@@ -111,36 +112,46 @@ class WordEncoder:
         return [code for _, block in blocks for code in self._encode([text for _, text in block])]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words.numbers) > REMEMBERED:
+        if len(self.words.numbers) + len(self.parts.numbers) > REMEMBERED:
             self.forget()
-        words = [split_words(text) if _separators(text) else text.split() for text in texts]
-        lengths = [len(w) for w in words]
-        said, new = self.words.number(chain.from_iterable(words), sum(lengths))
-        if new:
-            self._learn(new)
-        ids, ends = self.words.of(said)
-        cuts = ends[np.cumsum([0, *lengths])].tolist()
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        said = words.flatten().dictionary_encode()
+        ids, ends = self._different(said.dictionary).of(said.indices.to_numpy())
+        cuts = ends[words.offsets.to_numpy()].tolist()
         return [ids[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the tokens of new words: plain ones by their parts, others each for itself."""
-        shapes = [_is_plain(word) if self.parts_words else None for word in words]
-        plain = np.array([shape is not None for shape in shapes])
-        halves = [half.lower() for shape in shapes if shape for half in shape.groups()]
-        said, new = self.parts.number(halves, len(halves))
+    def _different(self, words: pa.Array) -> _Tokens:
+        """The tokens of different words, by their place: plain ones by their parts, others each for itself."""
+        letters, signs = pc.utf8_rtrim(words, SIGNS), pc.utf8_ltrim(words, LETTERS)
+        size, behind = pc.binary_length(words).to_numpy(), pc.binary_length(signs).to_numpy()
+        # The gap before a text's first word or after its last one gives an empty word.
+        plain = (pc.binary_length(letters).to_numpy() + behind == size) & ((behind < size) | (size == 0))
+        if not self.parts_words:
+            plain = size == 0
+        halves = pa.concat_arrays([pc.utf8_lower(letters.filter(plain)), signs.filter(plain)]).dictionary_encode()
+        parts = halves.dictionary.to_numpy(zero_copy_only=False)
+        numbers, new = self.parts.number(parts, len(parts))
         if new:
             # Encoded as one text, which is faster: the token that closes a part shows where it ends.
             (code,) = self.lowered.encode_batch_fast([" ".join(new)], add_special_tokens=False)
             ids = np.array(code.ids, "<u2")
             self.parts.add(ids, np.diff(np.flatnonzero(self.closes[ids]) + 1, prepend=0))
-        joined, ends = self.parts.of(said)
-        other = [word for word, shape in zip(words, shapes) if shape is None]
-        codes = [code.ids for code in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
-        lengths = np.array([len(code) for code in codes], np.int64)
+        # Letters and signs of a word on end.
+        joined, ends = self.parts.of(numbers[halves.indices.to_numpy().reshape(2, -1).T.ravel()])
+
+        others = words.filter(~plain).to_numpy(zero_copy_only=False)
+        numbers, new = self.words.number(others, len(others))
+        if new:
+            codes = [code.ids for code in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.words.add(np.fromiter(chain.from_iterable(codes), "<u2"), np.array([len(code) for code in codes], np.int64))
+        rest, bounds = self.words.of(numbers)
+
         sizes, begins = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
         sizes[plain], begins[plain] = np.diff(ends[::2]), ends[:-1:2]
-        sizes[~plain], begins[~plain] = lengths, len(joined) + np.cumsum(lengths) - lengths
-        self.words.add(np.concatenate([joined, np.fromiter(chain.from_iterable(codes), "<u2")]), sizes, begins)
+        sizes[~plain], begins[~plain] = np.diff(bounds), len(joined) + bounds[:-1]
+        found = _Tokens()
+        found.add(np.concatenate([joined, rest]), sizes, begins)
+        return found
 
 
 def turns_of(start: int, length: int, total: int) -> list[tuple[int, int]]:
@@ -200,6 +211,7 @@ def pack_documents(
             yield pd.DataFrame({"doc_id": batch["doc_id"], "queue": batch["queue"], "part": part, "begin": starts, "ids": ids})
         # The worker stays for later tasks, which need the memory for other work.
         encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     coded = settle(rows.mapInPandas(encode, f"doc_id {id_type}, queue string, part int, begin long, ids binary"))
 
