@@ -38,8 +38,18 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """Rows of the latest attempt of every batch, with the number of that attempt.
 
-    The attempt table has one row per batch; Spark broadcasts it when small.
+    Only the batches that ran again are looked up, and these are few, so they are broadcast:
+    joined by a shuffle, all rows of a batch would go to one task.
     """
     rows = spark.read.parquet(table)
-    latest = rows.groupBy(STREAM, BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return rows.join(latest, [STREAM, BATCH, ATTEMPT], "left_semi").drop(STREAM, BATCH)
+    reruns = (
+        rows.groupBy(F.col(STREAM).alias("_rerun_stream"), F.col(BATCH).alias("_rerun_batch"))
+        .agg(F.min(ATTEMPT).alias("_first"), F.max(ATTEMPT).alias("_latest"))
+        .where("_first < _latest")
+    )
+    outdated = (
+        (F.col(STREAM) == F.col("_rerun_stream"))
+        & (F.col(BATCH) == F.col("_rerun_batch"))
+        & (F.col(ATTEMPT) < F.col("_latest"))
+    )
+    return rows.join(F.broadcast(reruns), outdated, "left_anti").drop(STREAM, BATCH)

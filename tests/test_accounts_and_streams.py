@@ -13,7 +13,8 @@ from spendlens.operators.ledger import build_ledger, build_ledger_by_rule_set
 from spendlens.operators.recurring import potential_savings
 from spendlens.operators.schedule import recurring_charge_schedule
 from spendlens.plans.jobs import compare_rule_sets
-from spendlens.streaming.ledger_stream import current_ledger, merge_into_ledger
+from spendlens.streaming.batch_log import append_batch
+from spendlens.streaming.ledger_stream import current_ledger, merge_into_ledger, read_stream_table
 from tests.helpers import TEST_RULES, UNIFIED_SCHEMA, unified
 
 BASE_RULES = replace(TEST_RULES, name="base")
@@ -87,3 +88,19 @@ def test_streams_share_a_ledger_without_losing_rows(spark, tmp_path):
         stream.option("checkpointLocation", str(tmp_path / f"checkpoint{i}")).trigger(availableNow=True).start().awaitTermination()
     got = {r.txn_seq: float(r.debit) for r in current_ledger(spark, table).collect()}
     assert got == {1: 10.0, 2: 6.0, 3: 7.0}
+
+
+def test_reading_a_log_moves_no_stored_rows(spark, tmp_path):
+    """Even if tables count as too large to broadcast; a batch that ran again counts once."""
+    table = str(tmp_path / "log")
+    for batch_id, line in ((0, 1), (0, 2), (1, 3), (2, 3)):
+        append_batch(spark.range(line, line + 1), table, batch_id)
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = read_stream_table(spark, table)
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.id for r in stored.collect()) == [2, 3, 3]
