upsert_ledger: sort out versions of a line once, when the ledger is read

Symptom: every merge sorted and shuffled its whole batch to drop repeated lines, and reading the merged ledger scanned its log three times and shuffled it again.
Evidence: one of the three scans only found the newest version of each line, which was then joined back to the rows; another found the latest attempt of each batch.
Fix: merges append rows as they are; the reader numbers the versions of each line in one pass and keeps the newest. That pass drops repeats too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2007 -> 1818 s, shuffle 9.51 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.42 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 1007 -> 503 MB; at 6 GB of input CPU 12467 -> 9409 s, shuffle 57.95 -> 29.12 GB, spill 4.76 -> 2.28 GB, read 27.37 -> 27.47 GB, longest task 134 -> 118 s, peak JVM execution memory of a task 2751 -> 671 MB; with hot keys, at 1 GB of input CPU 2242 -> 1876 s, shuffle 9.49 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.46 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 1007 -> 503 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -220,18 +220,18 @@ def start_sanitize_stream(
 def merge_into_ledger(batch: DataFrame, table: str, batch_id: int) -> None:
     """Merge one batch of ledger rows into the stored ledger keyed by txn_seq.
 
-    The batch is appended to the table's log; :func:`current_ledger` keeps,
-    per txn_seq, the row written last, so a re-landed line replaces
+    The batch is appended to the table's log as it is; :func:`current_ledger` keeps,
+    per txn_seq, one of the rows written last, so a re-landed line replaces
     its earlier copy and re-running a merge changes nothing.
     """
-    append_batch(batch.dropDuplicates(["txn_seq"]), table, batch_id)
+    append_batch(batch, table, batch_id)
 
 
 def current_ledger(spark: SparkSession, table: str) -> DataFrame:
-    """One row per txn_seq: the newest merged version of each line."""
-    rows = read_batches(spark, table)
-    newest = rows.groupBy("txn_seq").agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return rows.join(newest, ["txn_seq", ATTEMPT], "left_semi").drop(ATTEMPT)
+    """One row per txn_seq: the newest merged version of each line. Lines without txn_seq are left out."""
+    newest_first = Window.partitionBy("txn_seq").orderBy(F.desc(ATTEMPT))
+    rows = read_batches(spark, table).where(F.col("txn_seq").isNotNull())
+    return rows.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").drop("_version", ATTEMPT)
 
 
 def compact_ledger(spark: SparkSession, table: str, place: str) -> DataFrame:

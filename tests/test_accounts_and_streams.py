@@ -104,3 +104,15 @@ def test_reading_a_log_moves_no_stored_rows(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert sorted(r.id for r in stored.collect()) == [2, 3, 3]
+
+
+def test_ledger_versions_are_sorted_out_in_one_pass(spark, tmp_path):
+    """Made-up lines: one comes twice in a batch, one has no number, one is corrected later."""
+    table = str(tmp_path / "ledger")
+    first = [(1, "2024-01-02", "COSTCO", "10.00", None)] * 2 + [(2, "2024-01-02", "UBER", "5.00", None), (None, "2024-01-02", "UBER", "5.00", None)]
+    for batch_id, lines in enumerate((first, [(2, "2024-01-02", "UBER", "6.00", None)])):
+        merge_into_ledger(build_ledger(unified(spark, lines), TEST_RULES), table, batch_id)
+    ledger = current_ledger(spark, table)
+    assert sorted((r.txn_seq, float(r.debit)) for r in ledger.collect()) == [(1, 10.0), (2, 6.0)]
+    plan = ledger._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2  # The rows, and the numbers of their batches.
